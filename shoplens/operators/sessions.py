@@ -227,3 +227,25 @@ def session_cart_adds(summaries: DataFrame) -> DataFrame:
 
 def session_max_purchase(summaries: DataFrame) -> DataFrame:
     return summaries.select("user_id", "session_no", "max_purchase")
+
+
+def user_state(scanned: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each user's classifier state after their last event: the current
+    (unclosed) session's counts, the cart after the last event (zero right
+    after a logout), lifetime purchases and the last event's agent type.
+    ``scanned`` must come from an arrival-order scan."""
+    last = scanned.groupBy("user_id").agg(
+        F.max_by(F.struct("event", "open_cart", "agent_type"), F.col("seq")).alias("_last"),
+        F.max("lifetime_purchases").alias("lifetime_purchases"))
+    current = (summaries.filter(~F.col("closed"))
+               .select("user_id", "views", "tech_views", "cart_adds", "max_purchase"))
+    ended = F.coalesce(F.col("_last.event") == F.lit(schema.LOGOUT), F.lit(False))
+    return (last.join(current, "user_id", "left")
+            .select("user_id",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("views", "tech_views", "cart_adds")],
+                    F.when(ended, F.lit(0)).otherwise(F.col("_last.open_cart"))
+                    .cast("long").alias("open_cart"),
+                    F.coalesce(F.col("max_purchase"), F.lit(0.0)).alias("max_purchase"),
+                    F.col("lifetime_purchases").cast("long").alias("lifetime_purchases"),
+                    F.col("_last.agent_type").alias("agent_type")))

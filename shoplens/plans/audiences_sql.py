@@ -6,36 +6,39 @@ partition, which is fine for checking small data and is exactly what the
 Spark jobs avoid at scale.  Tests compare the jobs with these queries.
 """
 
-_USABLE = """
+
+def scan_cte(order: str = "ts, seq", where: str = "ts IS NOT NULL") -> str:
+    """CTEs ``ev``, ``scan``, ``sess``, ``features`` and ``labelled`` over the
+    events passing ``where``, each user's events folded in ``order``."""
+    return """
 ev AS (
   SELECT seq, any_value(user_id) AS user_id, any_value(ts) AS ts, any_value(event) AS event,
          any_value(product) AS product, any_value(category) AS category,
          any_value(price) AS price, any_value(event_time) AS event_time,
-         any_value(agent_type) AS agent_type
+         any_value(agent_type) AS agent_type, any_value(arrival_ts) AS arrival_ts
   FROM shop_events
-  WHERE event IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+  WHERE event IS NOT NULL AND user_id IS NOT NULL AND (""" + where + """)
   GROUP BY seq
-)"""
+),
 
-_SCAN = _USABLE + """,
 o AS (
   SELECT *,
     CAST(coalesce(sum(CASE WHEN event = 'LOGOUT' THEN 1 ELSE 0 END) OVER (
-      PARTITION BY user_id ORDER BY ts, seq
+      PARTITION BY user_id ORDER BY """ + order + """
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS session_no,
     CAST(sum(CASE WHEN event = 'PURCHASE' THEN 1 ELSE 0 END) OVER (
-      PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS BIGINT)
+      PARTITION BY user_id ORDER BY """ + order + """ ROWS UNBOUNDED PRECEDING) AS BIGINT)
       AS lifetime_purchases,
     CASE WHEN event = 'ADD_CART' THEN 1 WHEN event = 'REMOVE_CART' THEN -1 ELSE 0 END AS d
   FROM ev
 ),
 s AS (
-  SELECT *, sum(d) OVER (PARTITION BY user_id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS s
+  SELECT *, sum(d) OVER (PARTITION BY user_id ORDER BY """ + order + """ ROWS UNBOUNDED PRECEDING) AS s
   FROM o
 ),
 scan AS (
   SELECT *, CAST(s - min(least(s, s - d)) OVER (
-      PARTITION BY user_id, session_no, lifetime_purchases ORDER BY ts, seq
+      PARTITION BY user_id, session_no, lifetime_purchases ORDER BY """ + order + """
       ROWS UNBOUNDED PRECEDING) AS BIGINT) AS open_cart
   FROM s
 ),
@@ -68,6 +71,9 @@ labelled AS (
   FROM features
 )"""
 
+
+_SCAN = scan_cte()
+
 SESSIONIZE_SQL = "WITH " + _SCAN + """
 SELECT seq, user_id, ts, event, session_no FROM scan"""
 
