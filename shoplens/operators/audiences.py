@@ -98,14 +98,16 @@ def join_labels(labels: Column) -> Column:
 
 
 def classify_audiences(features: DataFrame,
-                       rules: list[tuple[str, Column]] | None = None) -> DataFrame:
-    """One row per closed session matching at least one rule."""
+                       rules: list[tuple[str, Column]] | None = None,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per closed session matching at least one rule; ``keep`` names
+    extra feature columns to carry along."""
     rules = rules or audience_rules()
     return (features.withColumn("labels", matched_labels(rules))
             .filter(F.size("labels") > 0)
             .select("user_id", "seq", "agent_type", "labels",
                     join_labels(F.col("labels")).alias("audiencias"),
-                    F.col("event_time").alias("timestamp")))
+                    F.col("event_time").alias("timestamp"), *keep))
 
 
 def audience_sizes(aud: DataFrame) -> DataFrame:

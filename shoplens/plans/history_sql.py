@@ -4,22 +4,31 @@ Each constant states, over a view named ``shop_events``, what the job of the
 same name in ``history`` returns.  Tests compare the jobs with these queries.
 """
 
-_USABLE = """
+def usable_cte(require_ts: bool = True) -> str:
+    """CTE ``ev``: usable events, one row per seq."""
+    ts_filter = " AND ts IS NOT NULL" if require_ts else ""
+    return f"""
 ev AS (
   SELECT seq, any_value(user_id) AS user_id, any_value(ts) AS ts, any_value(event) AS event,
          any_value(product) AS product, any_value(category) AS category,
-         any_value(city) AS city, any_value(price) AS price
+         any_value(city) AS city, any_value(price) AS price,
+         any_value(arrival_ts) AS arrival_ts
   FROM shop_events
-  WHERE event IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+  WHERE event IS NOT NULL AND user_id IS NOT NULL{ts_filter}
   GROUP BY seq
 )"""
 
 
-def _windowed(seconds: int) -> str:
-    return _USABLE + f""",
+_USABLE = usable_cte()
+
+
+def _windowed(seconds: int, time_col: str = "ts", require_ts: bool = True) -> str:
+    """CTEs ``ev`` and ``w``: usable events with their tumbling window."""
+    return usable_cte(require_ts) + f""",
 w AS (
-  SELECT *, to_timestamp(floor(epoch(ts) / {seconds}) * {seconds}) AS window_start,
-         to_timestamp(floor(epoch(ts) / {seconds}) * {seconds} + {seconds}) AS window_end
+  SELECT *, to_timestamp(floor(epoch({time_col}) / {seconds}) * {seconds}) AS window_start,
+         to_timestamp(floor(epoch({time_col}) / {seconds}) * {seconds} + {seconds})
+           AS window_end
   FROM ev
 )"""
 
@@ -138,13 +147,20 @@ UNION ALL
 SELECT window_start, 'payment_failures', add_cart, purchases, payment_failed, conversion_pct
 FROM hm WHERE payment_failed > 0 AND payment_failed >= purchases * 0.3"""
 
-WINDOW_METRICS_SQL = "WITH " + _windowed(15) + """,
+def window_metrics_sql(seconds: int = 15, time_col: str = "ts", require_ts: bool = True,
+                       alert_counts: bool = False) -> str:
+    """The full metrics record per window; with ``alert_counts`` the counts
+    behind the alerts are added."""
+    extra = (", CAST(b.add_cart AS BIGINT) AS add_cart, CAST(b.purchases AS BIGINT) AS purchases,"
+             " CAST(b.payment_failed AS BIGINT) AS payment_failed") if alert_counts else ""
+    return ("WITH " + _windowed(seconds, time_col, require_ts) + """,
 base AS (
   SELECT window_start, window_end, CAST(count(*) AS BIGINT) AS total_events,
-    floor(count(*) / 15.0 * 100 + 0.5) / 100 AS events_per_second,
+    floor(count(*) / """ + f"{seconds}.0" + """ * 100 + 0.5) / 100 AS events_per_second,
     CAST(count(DISTINCT user_id) AS BIGINT) AS active_users,
     count(*) FILTER (WHERE event = 'ADD_CART') AS add_cart,
-    count(*) FILTER (WHERE event = 'PURCHASE') AS purchases
+    count(*) FILTER (WHERE event = 'PURCHASE') AS purchases,
+    count(*) FILTER (WHERE event = 'PAYMENT_FAILED') AS payment_failed
   FROM w GROUP BY ALL
 ),
 types AS (
@@ -184,6 +200,9 @@ SELECT b.window_start, b.window_end, b.total_events, b.events_per_second, b.acti
   CASE WHEN b.add_cart = 0 THEN 0.0
        ELSE floor(100.0 * b.purchases / b.add_cart * 10 + 0.5) / 10 END AS conversion_pct,
   coalesce(p.top_viewed, []) AS top_viewed, coalesce(p.top_purchased, []) AS top_purchased,
-  coalesce(c.purchases_by_city, MAP {}) AS purchases_by_city
+  coalesce(c.purchases_by_city, MAP {}) AS purchases_by_city""" + extra + """
 FROM base b JOIN types t USING (window_start)
-LEFT JOIN tops p USING (window_start) LEFT JOIN cities c USING (window_start)"""
+LEFT JOIN tops p USING (window_start) LEFT JOIN cities c USING (window_start)""")
+
+
+WINDOW_METRICS_SQL = window_metrics_sql()

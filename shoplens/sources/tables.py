@@ -28,9 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  table_schema: T.StructType, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read ``name`` as a stream of Parquet files from ``data_dir``."""
+    """Read ``name`` as a stream of Parquet files named ``<name>.parquet``
+    anywhere under ``data_dir`` (sub-folders included), oldest first."""
     reader = (spark.readStream.schema(table_schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}.parquet")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)

@@ -1,0 +1,147 @@
+"""Per-user audience state on a stream.
+
+``applyInPandasWithState`` keeps one small state row per user with no
+expiry.  Each micro-batch delivers a user's new events (bounded by the
+source's rate limit, never a user's whole history); they are sorted, folded
+with vectorised pandas operations and the features of every logout are
+emitted.  The audience rules are applied afterwards as Spark expressions,
+the same ones the batch jobs use.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+import shoplens
+from shoplens import schema
+
+# Ship this package's code to Python workers with the state function, so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(shoplens)
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("views", T.LongType()),
+    T.StructField("tech_views", T.LongType()),
+    T.StructField("cart_adds", T.LongType()),
+    T.StructField("open_cart", T.LongType()),
+    T.StructField("max_purchase", T.DoubleType()),
+    T.StructField("lifetime_purchases", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+])
+
+FEATURES_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("event_time", T.StringType()),
+    T.StructField("agent_type", T.StringType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("tech_views", T.LongType()),
+    T.StructField("cart_adds", T.LongType()),
+    T.StructField("open_cart", T.LongType()),
+    T.StructField("max_purchase", T.DoubleType()),
+    T.StructField("lifetime_purchases", T.LongType()),
+])
+
+INPUT_COLUMNS = ["seq", "user_id", "ts", "event", "category", "price", "event_time",
+                 "agent_type"]
+
+
+def fold_user_events(pdf: pd.DataFrame, state: tuple) -> tuple[pd.DataFrame, tuple]:
+    """Apply one user's ordered events to ``state``.
+
+    Returns the features of each logout and the state after the last event.
+    ``state`` is (views, tech_views, cart_adds, open_cart, max_purchase,
+    lifetime_purchases, last_seq).
+    """
+    views0, tech0, adds0, cart0, maxp0, life0, last_seq = state
+    ev = pdf["event"].to_numpy(dtype=object)
+    logout = ev == schema.LOGOUT
+    purchase = ev == schema.PURCHASE
+    add = ev == schema.ADD_CART
+    browse = np.isin(ev, list(schema.BROWSE_EVENTS))
+    tech = browse & (pdf["category"].to_numpy(dtype=object) == schema.TECH_CATEGORY)
+    d = add.astype(np.int64) - (ev == schema.REMOVE_CART).astype(np.int64)
+
+    # Session 0 continues the saved state; a logout closes its own session.
+    session = np.cumsum(logout) - logout
+    lifetime = life0 + np.cumsum(purchase)
+    seg = session + np.cumsum(purchase)
+    s = np.cumsum(d)
+    e = np.minimum(s, s - d)
+    seg_min = pd.Series(e).groupby(seg).cummin().to_numpy()
+    first = seg == 0
+    seg_min[first] = np.minimum(seg_min[first], -cart0)
+    open_cart = s - seg_min
+
+    by_session = pd.DataFrame({"session": session, "browse": browse.astype(np.int64),
+                               "tech": tech.astype(np.int64), "add": add.astype(np.int64)})
+    grouped = by_session.groupby("session")
+    views = grouped["browse"].cumsum().to_numpy() + np.where(session == 0, views0, 0)
+    techs = grouped["tech"].cumsum().to_numpy() + np.where(session == 0, tech0, 0)
+    adds = grouped["add"].cumsum().to_numpy() + np.where(session == 0, adds0, 0)
+    price = pd.to_numeric(pdf["price"], errors="coerce").to_numpy(dtype=float)
+    paid = np.where(purchase & ~np.isnan(price), price, 0.0)
+    maxp = pd.Series(paid).groupby(session).cummax().to_numpy()
+    maxp = np.maximum(np.maximum(maxp, 0.0), np.where(session == 0, maxp0, 0.0))
+
+    out = pd.DataFrame({
+        "seq": pdf["seq"].to_numpy(), "user_id": pdf["user_id"].to_numpy(),
+        "ts": pdf["ts"].to_numpy(), "event_time": pdf["event_time"].to_numpy(),
+        "agent_type": pdf["agent_type"].to_numpy(),
+        "views": views, "tech_views": techs, "cart_adds": adds, "open_cart": open_cart,
+        "max_purchase": maxp, "lifetime_purchases": lifetime,
+    })[logout]
+
+    if logout[-1]:
+        new_state = (0, 0, 0, 0, 0.0, int(lifetime[-1]), int(pdf["seq"].iloc[-1]))
+    else:
+        new_state = (int(views[-1]), int(techs[-1]), int(adds[-1]), int(open_cart[-1]),
+                     float(maxp[-1]), int(lifetime[-1]), int(pdf["seq"].iloc[-1]))
+    return out, new_state
+
+
+def _initial() -> tuple:
+    return (0, 0, 0, 0, 0.0, 0, -1)
+
+
+def _classify_group(order: tuple[str, ...], by_seq: bool):
+    def apply(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+              ) -> Iterator[pd.DataFrame]:
+        current = state.get if state.exists else _initial()
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        if by_seq:
+            # Landing replays share a seq; drop them and anything already applied.
+            pdf = pdf.drop_duplicates("seq")
+            pdf = pdf[pdf["seq"] > current[6]]
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(list(order), kind="stable", na_position="first")
+        pdf = pdf.reset_index(drop=True)
+        out, new_state = fold_user_events(pdf, current)
+        state.update(new_state)
+        if not out.empty:
+            yield out
+    return apply
+
+
+def stream_session_features(ev: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Features of each closed session, emitted when its logout arrives.
+
+    ``ev`` is a streaming DataFrame of usable events with a ``seq`` column.
+    With the default order, ``seq`` is the landing sequence: events apply in
+    that order across and within micro-batches, and rows whose seq was
+    already applied (landing replays) are skipped.  With another ``order``,
+    a micro-batch's events of a user are sorted by it and de-duplication is
+    left to the caller."""
+    cols = list(dict.fromkeys(INPUT_COLUMNS + list(order)))
+    return (ev.select(*cols).groupBy("user_id")
+            .applyInPandasWithState(_classify_group(order, order == ("seq",)), FEATURES_SCHEMA, STATE_SCHEMA,
+                                    "append", GroupStateTimeout.NoTimeout))
