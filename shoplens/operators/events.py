@@ -19,20 +19,27 @@ EVENT_COLUMNS = ["seq", "user_id", "ts", "event", "product", "category", "city",
 
 
 def dedupe_replayed_events(ev: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows sharing a seq are identical landing replays."""
-    return ev.dropDuplicates(["seq"])
+    """One row per ``seq``.  Rows sharing a seq are identical landing replays,
+    so a plain ``distinct`` removes them: a hash aggregation with map-side
+    partial results, no sort."""
+    return ev.distinct()
 
 
-def usable_events(ev: DataFrame, require_ts: bool = True) -> DataFrame:
+def usable_events(ev: DataFrame, columns: list[str] | None = None,
+                  require_ts: bool = True) -> DataFrame:
     """Rows with a non-null event, user and (optionally) time, one per ``seq``.
 
-    The null filter runs first so that it is pushed into the Parquet scan and
-    the de-duplicating shuffle only moves rows that survive it.
+    The null filter runs first so that it is pushed into the Parquet scan;
+    ``columns`` (which must include ``seq``) are selected before the
+    de-duplicating shuffle so that it only moves what the job reads.
     """
     cond = F.col("event").isNotNull() & F.col("user_id").isNotNull()
     if require_ts:
         cond = cond & F.col("ts").isNotNull()
-    return dedupe_replayed_events(ev.filter(cond))
+    out = ev.filter(cond)
+    if columns:
+        out = out.select(*columns)
+    return dedupe_replayed_events(out)
 
 
 def product_views(ev: DataFrame) -> DataFrame:

@@ -36,25 +36,41 @@ from shoplens.session import enable_checkpoints
 EVENT_TIME_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
 
-# Default bucket sizes: one minute of event time, or 2^20 landing sequence
-# numbers.  Smaller buckets spread a hot user over more tasks at the price of
-# a larger (but narrow) summary table.
-DEFAULT_BUCKET_SECONDS = 60
-DEFAULT_BUCKET_SEQS = 1 << 20
+# A user with more rows than this is split into buckets of about this many
+# rows (by time, or by landing sequence); everyone else is one bucket.
+DEFAULT_MAX_ROWS_PER_TASK = 1_000_000
+
+# Users above the row limit are at most (all rows / limit); their bucket
+# widths are broadcast when there are no more than this many of them.
+HEAVY_BROADCAST_ROWS = 2_000_000
 
 STATE_COLUMNS = ["views", "tech_views", "cart_adds", "open_cart", "max_purchase",
                  "lifetime_purchases"]
 
+# Segment index and cart sum share one long: code = -segment * 2^31 + e, so a
+# running minimum of the code is the minimum of e within the latest segment.
+_SEG_SCALE = 1 << 31
+
+
+def _order_key(order: tuple[str, ...]) -> Column:
+    return F.unix_micros("ts") if order[0] == "ts" else F.col("seq")
 
-def _bucket(order: tuple[str, ...], bucket_seconds: int, bucket_seqs: int) -> Column:
-    if order[0] == "ts":
-        return F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000))
-    return F.floor(F.col("seq") / F.lit(bucket_seqs))
+
+def heavy_user_widths(ev: DataFrame, order: tuple[str, ...], max_rows: int) -> DataFrame:
+    """Users holding more than ``max_rows`` rows, each with a bucket width (in
+    microseconds or sequence numbers) that gives buckets of about
+    ``max_rows`` rows.  At most ``count(ev) / max_rows`` rows."""
+    key = _order_key(order)
+    per_user = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
+                                        * F.lit(float(max_rows)) / F.col("_n")))
+    return (per_user.filter(F.col("_n") > max_rows)
+            .select("user_id", width.cast("long").alias("_width")))
 
 
 def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     bucket_seqs: int = DEFAULT_BUCKET_SEQS,
+                     max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
                      initial_state: DataFrame | None = None) -> DataFrame:
     """Per-event running state of every user.
 
@@ -68,13 +84,21 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
     (purchases up to and including this event) and ``open_cart`` (cart after
     this event; a logout shows the value it closes with).
 
-    The events are shuffled once, by ``(user_id, bucket)``.  All ordered work
-    happens inside those partitions; the result is cut from its lineage with
-    a reliable checkpoint so the summary branch and the final join read it
-    back instead of scanning and shuffling the input again.
+    Users with more than ``max_rows_per_task`` rows are cut into buckets of
+    about that many rows, so no task sorts more than that for one user; the
+    events are shuffled once, by ``(user_id, bucket)``.  All ordered work
+    happens inside those partitions and the result is cut from its lineage
+    with a reliable checkpoint, so the small per-bucket summary and the final
+    join read it back instead of scanning and shuffling the input again.
     """
     spark = ev.sparkSession
-    bucketed = ev.withColumn("bucket", _bucket(order, bucket_seconds, bucket_seqs))
+    heavy = heavy_user_widths(ev, order, max_rows_per_task)
+    if heavy.count() <= HEAVY_BROADCAST_ROWS:
+        heavy = F.broadcast(heavy)
+    bucketed = (ev.join(heavy, "user_id", "left")
+                .withColumn("bucket", F.coalesce(
+                    F.floor(_order_key(order) / F.col("_width")), F.lit(0)).cast("long"))
+                .drop("_width"))
     local = Window.partitionBy("user_id", "bucket").orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -96,68 +120,73 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
            .withColumn("_l_purchases", F.sum("_purchase").over(running))
            .withColumn("_l_s", F.sum("_d").over(running)))
     loc = (loc.withColumn("_l_seg", F.col("_l_logouts") + F.col("_l_purchases"))
-           .withColumn("_l_e", F.least(F.col("_l_s"), F.col("_l_s") - F.col("_d"))))
-    seg_running = (Window.partitionBy("user_id", "bucket", "_l_seg").orderBy(*order)
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    loc = loc.withColumn("_l_min", F.min("_l_e").over(seg_running))
+           .withColumn("_code", F.col("_l_s") - F.greatest(F.col("_d"), F.lit(0))
+                       - F.col("_l_seg") * F.lit(_SEG_SCALE)))
+    loc = loc.withColumn("_l_min", F.min("_code").over(running)
+                         + F.col("_l_seg") * F.lit(_SEG_SCALE))
     enable_checkpoints(spark)
     loc = loc.checkpoint(eager=True)
 
-    # One summary row per (user, bucket, local segment).
-    groups = loc.groupBy("user_id", "bucket", "_l_seg").agg(
-        F.sum("_logout").alias("_g_logouts"),
-        F.sum("_purchase").alias("_g_purchases"),
-        F.sum("_d").alias("_g_s"),
-        F.min("_l_e").alias("_g_min"))
-    earlier = (Window.partitionBy("user_id").orderBy("bucket")
-               .rangeBetween(Window.unboundedPreceding, -1))
-    groups = (groups
-              .withColumn("_o_logouts", F.coalesce(F.sum("_g_logouts").over(earlier), F.lit(0)))
-              .withColumn("_o_purchases",
-                          F.coalesce(F.sum("_g_purchases").over(earlier), F.lit(0)))
-              .withColumn("_o_s", F.coalesce(F.sum("_g_s").over(earlier), F.lit(0))))
+    # One summary row per (user, bucket): totals and the tail segment.
+    per_bucket = loc.groupBy("user_id", "bucket").agg(
+        F.sum("_logout").alias("_b_logouts"),
+        F.sum("_purchase").alias("_b_purchases"),
+        F.sum("_d").alias("_b_s"),
+        F.max("_l_seg").alias("_tail_lseg"),
+        F.min("_code").alias("_tail_code"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = (per_bucket
+                  .withColumn("_o_logouts", F.coalesce(F.sum("_b_logouts").over(earlier),
+                                                       F.lit(0)))
+                  .withColumn("_o_purchases", F.coalesce(F.sum("_b_purchases").over(earlier),
+                                                         F.lit(0)))
+                  .withColumn("_o_s", F.coalesce(F.sum("_b_s").over(earlier), F.lit(0))))
+    carry_in = F.lit(None).cast("long")
     if initial_state is not None:
-        # Lifetime purchases continue from the saved count.
+        # Lifetime purchases continue from the saved count; the first segment
+        # continues from the saved cart, as if min(e) were -cart.
         init = initial_state.select(
-            "user_id", F.col("lifetime_purchases").alias("_init_purchases"))
-        groups = (groups.join(init, "user_id", "left")
-                  .withColumn("_o_purchases", F.col("_o_purchases")
-                              + F.coalesce(F.col("_init_purchases"), F.lit(0)))
-                  .drop("_init_purchases"))
-    groups = (groups
-              .withColumn("_seg", F.col("_l_seg") + F.col("_o_logouts") + F.col("_o_purchases"))
-              .withColumn("_seg_min", F.col("_o_s") + F.col("_g_min")))
-
-    # Minimum of e carried into each group from the segment's earlier buckets.
-    seg_mins = groups.select("user_id", "bucket", "_seg", "_seg_min")
-    if initial_state is not None:
-        # The continuing segment starts from the saved cart: x0 = -min(e).
-        seg_mins = seg_mins.unionByName(initial_state.select(
-            "user_id", F.lit(None).cast("long").alias("bucket"),
-            F.col("lifetime_purchases").cast("long").alias("_seg"),
-            (-F.col("open_cart")).cast("long").alias("_seg_min")))
-    before = (Window.partitionBy("user_id", "_seg")
-              .orderBy(F.col("bucket").asc_nulls_first())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (seg_mins.withColumn("_c_min", F.min("_seg_min").over(before))
-               .filter(F.col("bucket").isNotNull())
-               .select("user_id", "bucket", "_seg", "_c_min"))
-    per_bucket = (groups.join(carried, ["user_id", "bucket", "_seg"])
-                  .groupBy("user_id", "bucket")
-                  .agg(F.first("_o_logouts").alias("_o_logouts"),
-                       F.first("_o_purchases").alias("_o_purchases"),
-                       F.first("_o_s").alias("_o_s"),
-                       F.map_from_entries(F.collect_list(F.struct("_l_seg", "_c_min")))
-                       .alias("_carry")))
-
-    s_global = F.col("_o_s") + F.col("_l_s")
+            "user_id", F.col("lifetime_purchases").alias("_init_purchases"),
+            (-F.col("open_cart")).cast("long").alias("_init_min"))
+        per_bucket = (per_bucket.join(init, "user_id", "left")
+                      .withColumn("_o_purchases", F.col("_o_purchases")
+                                  + F.coalesce(F.col("_init_purchases"), F.lit(0))))
+        carry_in = F.col("_init_min")
+    # Global segment of the bucket's first local segment and of its tail.
+    per_bucket = (per_bucket
+                  .withColumn("_g0", F.col("_o_logouts") + F.col("_o_purchases"))
+                  .withColumn("_tail_g", F.col("_g0") + F.col("_tail_lseg"))
+                  .withColumn("_tail_min", F.col("_o_s") + F.col("_tail_code")
+                              + F.col("_tail_lseg") * F.lit(_SEG_SCALE)))
+    # The user's first bucket starts from the carried-in state; when its tail
+    # is still the first segment, that start is part of the tail's minimum.
+    per_bucket = (per_bucket
+                  .withColumn("_first", F.lag("bucket").over(by_bucket).isNull())
+                  .withColumn("_tail_min", F.when(
+                      F.col("_first") & (F.col("_tail_lseg") == 0),
+                      F.least(F.col("_tail_min"), F.coalesce(carry_in, F.col("_tail_min"))))
+                      .otherwise(F.col("_tail_min"))))
+    # A segment spanning buckets is the tail of each of them; its running
+    # minimum over those buckets is carried into the next bucket.
+    run = (Window.partitionBy("user_id", "_tail_g").orderBy("bucket")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_bucket = per_bucket.withColumn("_run_min", F.min("_tail_min").over(run))
+    prev_g = F.lag("_tail_g").over(by_bucket)
+    prev_min = F.lag("_run_min").over(by_bucket)
+    per_bucket = per_bucket.withColumn(
+        "_carry", F.when(F.col("_first"), carry_in)
+        .when(prev_g == F.col("_g0"), prev_min))
+    per_bucket = per_bucket.select("user_id", "bucket", "_o_logouts", "_o_purchases", "_o_s",
+                                   "_carry")
+
     local_min = F.col("_o_s") + F.col("_l_min")
-    carry = F.element_at(F.col("_carry"), F.col("_l_seg"))
+    carried = F.when(F.col("_l_seg") == 0, F.col("_carry"))
     state = (loc.join(per_bucket, ["user_id", "bucket"])
              .withColumn("session_no", F.col("_o_logouts") + F.col("_l_logouts"))
              .withColumn("lifetime_purchases", F.col("_o_purchases") + F.col("_l_purchases"))
-             .withColumn("open_cart",
-                         s_global - F.least(local_min, F.coalesce(carry, local_min))))
+             .withColumn("open_cart", F.col("_o_s") + F.col("_l_s")
+                         - F.least(local_min, F.coalesce(carried, local_min))))
     internal = [c for c in state.columns if c.startswith("_") or c == "bucket"]
     return state.drop(*internal)
 

@@ -10,11 +10,19 @@ from shoplens.operators import alerts, events, metrics
 from shoplens.sources.tables import read_shop_events
 
 EVENT_COLS = events.EVENT_COLUMNS
+# Columns the window metrics read.
+METRIC_COLS = ["seq", "ts", "user_id", "event", "product", "city"]
 
 
-def usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable events: event, user and time present, one row per ``seq``."""
-    return events.usable_events(read_shop_events(spark, data_dir))
+def usable(spark: SparkSession, data_dir: str, columns: list[str] | None = None
+           ) -> DataFrame:
+    """Usable events (event, user and time present), one row per ``seq``,
+    restricted to ``columns`` (the event columns by default)."""
+    return events.usable_events(read_shop_events(spark, data_dir), columns or EVENT_COLS)
+
+
+def metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable(spark, data_dir, METRIC_COLS)
 
 
 def dedupe_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,57 +64,60 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_debug_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.event_debug_lines(dedupe_replayed_events(spark, data_dir))
+    ev = read_shop_events(spark, data_dir).select(
+        "seq", "event", "product", "category", "city", "price", "user_id", "agent_type",
+        "event_time")
+    return events.event_debug_lines(events.dedupe_replayed_events(ev))
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.event_totals(usable(spark, data_dir))
+    return metrics.event_totals(metric_events(spark, data_dir))
 
 
 def event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.event_rate(usable(spark, data_dir))
+    return metrics.event_rate(metric_events(spark, data_dir))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.active_users(usable(spark, data_dir))
+    return metrics.active_users(metric_events(spark, data_dir))
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.events_by_type(usable(spark, data_dir))
+    return metrics.events_by_type(metric_events(spark, data_dir))
 
 
 def views_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.views_by_product(usable(spark, data_dir))
+    return metrics.views_by_product(metric_events(spark, data_dir))
 
 
 def purchases_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.purchases_by_product(usable(spark, data_dir))
+    return metrics.purchases_by_product(metric_events(spark, data_dir))
 
 
 def purchases_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.purchases_by_city(usable(spark, data_dir))
+    return metrics.purchases_by_city(metric_events(spark, data_dir))
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.conversion_rate(usable(spark, data_dir))
+    return metrics.conversion_rate(metric_events(spark, data_dir))
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.hourly_metrics(usable(spark, data_dir))
+    return metrics.hourly_metrics(metric_events(spark, data_dir))
 
 
 def window_metrics(spark: SparkSession, data_dir: str, seconds: int = 15) -> DataFrame:
     """The dashboard's metrics record for every 15-second event-time window."""
-    return (metrics.window_metrics(usable(spark, data_dir), seconds)
+    return (metrics.window_metrics(metric_events(spark, data_dir), seconds)
             .select(*metrics.WINDOW_METRICS_COLUMNS))
 
 
 def top_viewed_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return metrics.top_viewed_products(usable(spark, data_dir), k)
+    return metrics.top_viewed_products(metric_events(spark, data_dir), k)
 
 
 def top_purchased_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return metrics.top_purchased_products(usable(spark, data_dir), k)
+    return metrics.top_purchased_products(metric_events(spark, data_dir), k)
 
 
 def low_conversion_alerts(spark: SparkSession, data_dir: str, below: float = 20.0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import wire
 from shoplens.operators import alerts, events, metrics
 from shoplens.plans import audiences as audience_jobs
-from shoplens.plans.history import usable
+from shoplens.plans.history import metric_events
 from shoplens.session import scratch_path
 from shoplens.sources import messages
 from shoplens.sources.tables import (
@@ -39,7 +39,7 @@ def parse_audience_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_metrics(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
     """Hourly window metrics as wire metrics records."""
-    m = metrics.window_metrics(usable(spark, data_dir), seconds)
+    m = metrics.window_metrics(metric_events(spark, data_dir), seconds)
     return m.select("window_start", wire.encode_metrics_row().alias("value"))
 
 

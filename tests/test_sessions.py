@@ -94,8 +94,9 @@ def random_history(rng, n):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_scan_matches_fold_across_buckets(spark, seed):
-    """Tiny buckets make sessions and cart segments span many buckets, so the
-    carried offsets and minima are exercised; equal times tie on seq."""
+    """A tiny row limit cuts every user into many buckets, so sessions and
+    cart segments span buckets and the carried offsets and minima are
+    exercised; equal times tie on seq."""
     rng = random.Random(seed)
     rows, expected_rows, expected_logouts = [], {}, {}
     seq = 1
@@ -116,7 +117,7 @@ def test_scan_matches_fold_across_buckets(spark, seed):
         expected_logouts.update({f["seq"]: f for f in logouts})
     # A landing replay: repeat some rows with the same seq.
     rows += rows[:7]
-    scan, feats = features_of(spark, rows, bucket_seconds=3)
+    scan, feats = features_of(spark, rows, max_rows_per_task=7)
     got = {r.seq: r for r in scan.collect()}
     assert set(got) == set(expected_rows)
     for s, exp in expected_rows.items():
@@ -149,7 +150,7 @@ def test_scan_resumes_from_saved_state(spark):
         "max_purchase double, lifetime_purchases long")
     later = E.frame(spark, rows[cut:]).select("seq", "user_id", "ts", "event", "product",
                                               "category", "price", "event_time", "agent_type")
-    scan = sessions.scan_user_events(later, order=sessions.ARRIVAL_ORDER, bucket_seqs=8,
+    scan = sessions.scan_user_events(later, order=sessions.ARRIVAL_ORDER, max_rows_per_task=9,
                                      initial_state=saved)
     feats = sessions.session_features(scan, sessions.session_summaries(scan, initial_state=saved))
     _, all_logouts, _ = fold(evs)
