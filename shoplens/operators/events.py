@@ -1,5 +1,8 @@
 """Event selection: validity, replay removal, the filters and derived columns.
 
+Filters compare columns directly (a null comparison drops the row), so
+Catalyst can push them into the Parquet scan.
+
 A landed event is usable when it names an event, a user and a parseable time.
 Landing replays append blocks of rows again with the same ``seq``; such rows
 are one event.  Producer re-sends carry a new ``seq`` and count separately.
@@ -44,17 +47,17 @@ def usable_events(ev: DataFrame, columns: list[str] | None = None,
 
 def product_views(ev: DataFrame) -> DataFrame:
     """``VIEW_PRODUCT`` events that name a product (searches excluded)."""
-    return ev.filter(is_event(schema.VIEW_PRODUCT) & F.col("product").isNotNull())
+    return ev.filter((F.col("event") == schema.VIEW_PRODUCT) & F.col("product").isNotNull())
 
 
 def product_purchases(ev: DataFrame) -> DataFrame:
     """Completed purchases that name a product."""
-    return ev.filter(is_event(schema.PURCHASE) & F.col("product").isNotNull())
+    return ev.filter((F.col("event") == schema.PURCHASE) & F.col("product").isNotNull())
 
 
 def purchases(ev: DataFrame) -> DataFrame:
     """Every completed purchase, with or without a product."""
-    return ev.filter(is_event(schema.PURCHASE))
+    return ev.filter(F.col("event") == schema.PURCHASE)
 
 
 def is_browse(event: str = "event", view_events=schema.BROWSE_EVENTS):
@@ -68,13 +71,13 @@ def is_tech(category: str = "category", tech_category: str = schema.TECH_CATEGOR
 def browse_events(ev: DataFrame, view_events=schema.BROWSE_EVENTS,
                   tech_category: str = schema.TECH_CATEGORY) -> DataFrame:
     """Events that count as views for audiences, flagged when in the tech category."""
-    return (ev.filter(is_browse("event", view_events))
+    return (ev.filter(F.col("event").isin(*view_events))
             .withColumn("is_electronics", is_tech("category", tech_category)))
 
 
 def checkout_events(ev: DataFrame) -> DataFrame:
     """Checkout attempts: completed purchases and failed payments."""
-    return ev.filter(F.coalesce(F.col("event").isin(*schema.CHECKOUT_EVENTS), F.lit(False)))
+    return ev.filter(F.col("event").isin(*schema.CHECKOUT_EVENTS))
 
 
 def daypart_events(ev: DataFrame, start: int | None = 22, end: int | None = 5) -> DataFrame:

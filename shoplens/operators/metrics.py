@@ -77,12 +77,12 @@ def _counts_by(ev: DataFrame, key: str, seconds: int, time_col: str) -> DataFram
 
 
 def views_by_product(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
-    viewed = ev.filter(is_event(schema.VIEW_PRODUCT) & F.col("product").isNotNull())
+    viewed = ev.filter((F.col("event") == schema.VIEW_PRODUCT) & F.col("product").isNotNull())
     return _counts_by(viewed, "product", seconds, time_col)
 
 
 def purchases_by_product(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
-    bought = ev.filter(is_event(schema.PURCHASE) & F.col("product").isNotNull())
+    bought = ev.filter((F.col("event") == schema.PURCHASE) & F.col("product").isNotNull())
     return _counts_by(bought, "product", seconds, time_col)
 
 
@@ -91,7 +91,7 @@ def city_or_unknown(city: str = "city") -> Column:
 
 
 def purchases_by_city(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
-    bought = (ev.filter(is_event(schema.PURCHASE))
+    bought = (ev.filter(F.col("event") == schema.PURCHASE)
               .withColumn("city", city_or_unknown()))
     return _counts_by(bought, "city", seconds, time_col)
 

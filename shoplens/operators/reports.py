@@ -87,7 +87,7 @@ def period_summary(ev: DataFrame, k: int = 5) -> DataFrame:
         count_if(is_event(schema.ADD_CART)).alias("add_cart"),
         count_if(is_event(schema.PURCHASE)).alias("purchases"),
     ).withColumn("conversion_pct", percent(F.col("purchases"), F.col("add_cart")))
-    bought = ev.filter(is_event(schema.PURCHASE))
+    bought = ev.filter(F.col("event") == schema.PURCHASE)
     top = (bought.filter(F.col("product").isNotNull()).groupBy("product")
            .agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.col("n").desc(), F.col("product").asc()).limit(k)
@@ -128,7 +128,7 @@ def high_intent_users(ev: DataFrame, as_of: dt.datetime, minutes: int = 360) ->
 def frequent_in_window(ev: DataFrame, min_purchases: int = 3, seconds: int = 86400
                        ) -> DataFrame:
     """Users with at least ``min_purchases`` purchases in one window."""
-    return (ev.filter(is_event(schema.PURCHASE))
+    return (ev.filter(F.col("event") == schema.PURCHASE)
             .groupBy(window_of("ts", seconds).alias("window"), "user_id")
             .agg(F.count(F.lit(1)).alias("purchases"))
             .filter(F.col("purchases") >= min_purchases)
