@@ -56,9 +56,10 @@ def assign_campaigns(ev: DataFrame, calendar: DataFrame) -> DataFrame:
     cond = ((tagged["hour_bucket"] == hours["hour_bucket"])
             & (tagged["ts"] >= hours["starts_at"]) & (tagged["ts"] < hours["ends_at"]))
     joined = tagged.join(hours, cond, "left")
+    # An event inside two periods of one name counts once for that name.
     return (joined.select("seq", "user_id", "event",
                           F.coalesce(F.col("name"), F.lit(BASELINE)).alias("campaign"))
-            .dropDuplicates(["seq", "campaign"]))
+            .distinct())
 
 
 def compare_campaigns(ev: DataFrame, calendar: DataFrame) -> DataFrame:
