@@ -4,22 +4,23 @@ the running cart balance and the per-session classifier inputs.
 A user's events are folded in order.  A ``LOGOUT`` closes the session it
 belongs to; ``PURCHASE`` empties the cart; a removal floors the cart at zero
 at each step.  Written as a plain fold, that would put every event of a user
-into one task.  Instead the fold is rewritten as prefix sums and a segmented
-running minimum, which are computed in two levels:
-
-1. Each user's timeline is cut into buckets (a slice of event time, or of the
-   landing sequence).  Running values are computed inside each
-   ``(user, bucket)`` with window functions, so a very active user is spread
-   over many tasks.
-2. A small summary per ``(user, bucket)`` is prefix-summed over the user's
-   buckets and joined back as an offset.
-
-Cart balance uses the closed form of the Lindley recursion
-``x = max(0, x + d)``: with ``S`` the running sum of ``d`` (+1 add, -1 remove)
-and ``e = least(S, S - d)``, the cart after an event is ``S - min(e)`` where
-the minimum runs over the current segment.  A segment starts at a purchase
-(which empties the cart) or at the first event after a logout, so the
-segment id is ``session_no + lifetime_purchases``.
+into one task, and one crawler may hold a third of all rows.  Instead the fold
+is rewritten as prefix sums and a segmented running minimum:
+
+* ``session_no`` is the running count of logouts before an event and
+  ``lifetime_purchases`` the running count of purchases up to it;
+* the cart is the closed form of the Lindley recursion ``x = max(0, x + d)``:
+  with ``S`` the running sum of ``d`` (+1 add, -1 remove) and
+  ``e = least(S, S - d)``, the cart after an event is ``S - min(e)``, the
+  minimum running over the current segment.  A segment starts at a purchase
+  (which empties the cart) or at the first event after a logout, so the
+  segment id is ``session_no + lifetime_purchases``.
+
+These are computed in two levels.  Users above a row limit are cut into
+buckets of about that many rows (all other users are one bucket); running
+values are computed inside each ``(user, bucket)`` with window functions, and
+a summary of four numbers per bucket is prefix-summed over the user's buckets
+and joined back as an offset and a carried minimum.
 """
 
 from __future__ import annotations

@@ -182,3 +182,25 @@ def test_streaming_fold_matches_plain_fold():
             assert g[k] == f[k]
         assert g["max_purchase"] == pytest.approx(f["max_purchase"])
     assert st2[5] == final["lifetime_purchases"]
+
+
+def test_split_heavy_users_on_real_history(spark, small_dir):
+    """With a 500-row limit the crawler and other busy shoppers are cut into
+    many buckets; sessions, carts and labels must not change."""
+    from shoplens.plans.audiences import session_events
+    from shoplens.plans.audiences_sql import CART_BALANCE_SQL, CLASSIFY_AUDIENCES_SQL
+    from tests.compare import assert_same_rows
+    scan = sessions.scan_user_events(session_events(spark, small_dir), max_rows_per_task=500)
+    assert_same_rows(sessions.cart_balance(scan), CART_BALANCE_SQL, small_dir)
+    feats = sessions.session_features(scan, sessions.session_summaries(scan))
+    assert_same_rows(audiences.classify_audiences(feats), CLASSIFY_AUDIENCES_SQL, small_dir)
+
+
+def test_split_heavy_users_in_arrival_order(spark, small_dir):
+    from shoplens.plans.reports import arrival_events
+    from shoplens.plans.reports_sql import USER_STATE_SNAPSHOT_SQL
+    from tests.compare import assert_same_rows
+    ev = arrival_events(spark, small_dir).drop("arrival_ts")
+    scan = sessions.scan_user_events(ev, order=sessions.ARRIVAL_ORDER, max_rows_per_task=300)
+    state = sessions.user_state(scan, sessions.session_summaries(scan))
+    assert_same_rows(state, USER_STATE_SNAPSHOT_SQL, small_dir)
