@@ -26,23 +26,32 @@ DAY = 86400
 
 
 def window_of(time_col: str, seconds: int) -> Column:
+    """The tumbling window struct, as streaming aggregations need it."""
     return F.window(time_col, duration(seconds))
 
 
-def _flatten_window(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != "window"]
-    return df.select(F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), *cols)
+def window_start_of(time_col: str, seconds: int) -> Column:
+    """Start of the tumbling window holding ``time_col``, aligned to the
+    epoch.  Batch jobs group on this plain timestamp, which is cheaper to
+    hash and sort than the window struct."""
+    micros = F.unix_micros(F.col(time_col))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(int(seconds) * 1_000_000)))
+
+
+def _flatten_window(df: DataFrame, seconds: int) -> DataFrame:
+    cols = [c for c in df.columns if c != "window_start"]
+    end = F.col("window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    return df.select("window_start", end.alias("window_end"), *cols)
 
 
 def _by_window(ev: DataFrame, seconds: int, time_col: str, *keys) -> "GroupedData":
-    return ev.groupBy(window_of(time_col, seconds).alias("window"), *keys)
+    return ev.groupBy(window_start_of(time_col, seconds).alias("window_start"), *keys)
 
 
 def event_totals(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
     """All events per window, unknown event names included."""
     return _flatten_window(_by_window(ev, seconds, time_col)
-                           .agg(F.count(F.lit(1)).alias("total_events")))
+                           .agg(F.count(F.lit(1)).alias("total_events")), seconds)
 
 
 def events_per_second(total: Column, seconds: int) -> Column:
@@ -58,22 +67,17 @@ def event_rate(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> Data
 
 def active_users(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
     """Exact number of distinct users per window."""
-    return (_flatten_window(_by_window(ev, seconds, time_col)
-                            .agg(F.countDistinct("user_id").alias("active_users")))
-            .drop("window_end"))
+    return (_by_window(ev, seconds, time_col)
+            .agg(F.countDistinct("user_id").alias("active_users")))
 
 
 def events_by_type(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
     """Count per exact event name per window."""
-    return (_flatten_window(_by_window(ev, seconds, time_col, "event")
-                            .agg(F.count(F.lit(1)).alias("n")))
-            .drop("window_end"))
+    return _by_window(ev, seconds, time_col, "event").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _counts_by(ev: DataFrame, key: str, seconds: int, time_col: str) -> DataFrame:
-    return (_flatten_window(_by_window(ev, seconds, time_col, key)
-                            .agg(F.count(F.lit(1)).alias("n")))
-            .drop("window_end"))
+    return _by_window(ev, seconds, time_col, key).agg(F.count(F.lit(1)).alias("n"))
 
 
 def views_by_product(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") -> DataFrame:
@@ -101,7 +105,7 @@ def conversion_rate(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") ->
     out = (_by_window(ev, seconds, time_col)
            .agg(count_if(is_event(schema.ADD_CART)).alias("add_cart"),
                 count_if(is_event(schema.PURCHASE)).alias("purchases")))
-    return (_flatten_window(out)
+    return (out
             .select("window_start", "add_cart", "purchases",
                     percent(F.col("purchases"), F.col("add_cart")).alias("conversion_pct")))
 
@@ -114,7 +118,7 @@ def hourly_metrics(ev: DataFrame, seconds: int = HOUR, time_col: str = "ts") ->
                 count_if(is_event(schema.ADD_CART)).alias("add_cart"),
                 count_if(is_event(schema.PURCHASE)).alias("purchases"),
                 count_if(is_event(schema.PAYMENT_FAILED)).alias("payment_failed")))
-    return (_flatten_window(out)
+    return (_flatten_window(out, seconds)
             .select("window_start", "window_end", "total_events",
                     events_per_second(F.col("total_events"), seconds).alias("events_per_second"),
                     "active_users", "add_cart", "purchases", "payment_failed",
@@ -168,9 +172,9 @@ def dimension_counts(ev: DataFrame, seconds: int, time_col: str = "ts") -> DataF
         F.when(buy & F.col("product").isNotNull(), pair(_BUY, F.col("product"))),
         F.when(buy, pair(_CITY, city_or_unknown())),
     ))
-    return (ev.select(window_of(time_col, seconds).alias("window"),
+    return (ev.select(window_start_of(time_col, seconds).alias("window_start"),
                       F.explode(pairs).alias("p"))
-            .groupBy("window", F.col("p.dim").alias("dim"), F.col("p.key").alias("key"))
+            .groupBy("window_start", F.col("p.dim").alias("dim"), F.col("p.key").alias("key"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -202,10 +206,11 @@ def window_metrics(ev: DataFrame, seconds: int = 15, time_col: str = "ts",
     behind the alerts.
     """
     counts = dimension_counts(ev, seconds, time_col)
-    tops = (rank_top(counts.filter(F.col("dim").isin(_VIEW, _BUY)), ["window", "dim"], "key", k))
+    tops = rank_top(counts.filter(F.col("dim").isin(_VIEW, _BUY)), ["window_start", "dim"],
+                    "key", k)
     rest = (counts.filter(F.col("dim").isin(_TYPE, _USER, _CITY))
             .withColumn("rank", F.lit(None).cast("int")))
-    per_window = (tops.unionByName(rest).groupBy("window").agg(
+    per_window = (tops.unionByName(rest).groupBy("window_start").agg(
         F.sum(F.when(F.col("dim") == _TYPE, F.col("n"))).cast("long").alias("total_events"),
         count_if(F.col("dim") == _USER).alias("active_users"),
         _count_map(_TYPE).alias("events_by_type"),
@@ -216,7 +221,7 @@ def window_metrics(ev: DataFrame, seconds: int = 15, time_col: str = "ts",
         _ranked_list(_BUY).alias("top_purchased"),
         _count_map(_CITY).alias("purchases_by_city"),
     ))
-    return (_flatten_window(per_window)
+    return (_flatten_window(per_window, seconds)
             .select("window_start", "window_end", "total_events",
                     events_per_second(F.col("total_events"), seconds).alias("events_per_second"),
                     "active_users", "events_by_type",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schema
 from shoplens.functions.columns import count_if, is_event, percent, round_half_up
-from shoplens.operators.metrics import city_or_unknown, window_of
+from shoplens.operators.metrics import city_or_unknown, window_start_of
 
 BASELINE = "(none)"
 
@@ -130,10 +130,9 @@ def frequent_in_window(ev: DataFrame, min_purchases: int = 3, seconds: int = 864
                        ) -> DataFrame:
     """Users with at least ``min_purchases`` purchases in one window."""
     return (ev.filter(F.col("event") == schema.PURCHASE)
-            .groupBy(window_of("ts", seconds).alias("window"), "user_id")
+            .groupBy(window_start_of("ts", seconds).alias("window_start"), "user_id")
             .agg(F.count(F.lit(1)).alias("purchases"))
-            .filter(F.col("purchases") >= min_purchases)
-            .select(F.col("window.start").alias("window_start"), "user_id", "purchases"))
+            .filter(F.col("purchases") >= min_purchases))
 
 
 def open_sessions_at_risk(summaries: DataFrame, min_views: int = 5) -> DataFrame:

@@ -59,9 +59,9 @@ def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     the number of shoppers."""
     ev = read_shop_events(spark, data_dir).filter(
         F.col("event").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    return (ev.groupBy(metrics.window_of("ts", metrics.DAY).alias("window"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est"))
-            .select(F.col("window.start").alias("window_start"), "active_users_est"))
+    return (ev.groupBy(metrics.window_start_of("ts", metrics.DAY).alias("window_start"))
+            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
+                 .alias("active_users_est")))
 
 
 # Arrival-order state ----------------------------------------------------------
@@ -169,10 +169,9 @@ def approx_top_viewed(spark: SparkSession, data_dir: str, k: int = 5,
     stays bounded however large the catalogue grows.  Counts are exact while
     a day's catalogue fits in the sketch."""
     views = history.events.product_views(history.usable(spark, data_dir))
-    top = (views.groupBy(metrics.window_of("ts", metrics.DAY).alias("window"))
+    top = (views.groupBy(metrics.window_start_of("ts", metrics.DAY).alias("window_start"))
            .agg(F.expr(f"approx_top_k(product, {int(k)}, {int(max_tracked)})").alias("top")))
-    return (top.select(F.col("window.start").alias("window_start"),
-                       F.posexplode("top").alias("pos", "item"))
+    return (top.select("window_start", F.posexplode("top").alias("pos", "item"))
             .select("window_start", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("item.item").alias("product"),
                     F.col("item.count").cast("double").alias("n")))
