@@ -105,13 +105,18 @@ def period_summary(ev: DataFrame, k: int = 5) -> DataFrame:
                   "_c", lambda e: F.struct(e["city"], round_half_up(
                       F.lit(100.0) * e["n"] / F.col("_total"), 1))))
                   .alias("city_share")))
-    one = F.lit(1).alias("_k")
-    return (totals.select("*", one).join(top.select("*", one), "_k")
-            .join(cities.select("*", one), "_k", "left")
-            .select("total_events", "active_users", "add_cart", "purchases", "conversion_pct",
-                    F.coalesce("top_purchased", F.array()).alias("top_purchased"),
-                    F.coalesce("city_share", F.create_map().cast("map<string,double>"))
-                    .alias("city_share")))
+    # Three one-row parts, stacked and folded into one row: no join needed.
+    parts = (totals.unionByName(top, allowMissingColumns=True)
+             .unionByName(cities, allowMissingColumns=True))
+    cols = ["total_events", "active_users", "add_cart", "purchases", "conversion_pct",
+            "top_purchased", "city_share"]
+    row = parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+    return row.select("total_events", "active_users", "add_cart", "purchases",
+                      "conversion_pct",
+                      F.coalesce("top_purchased", F.array().cast(
+                          "array<struct<product:string,n:bigint>>")).alias("top_purchased"),
+                      F.coalesce("city_share", F.create_map().cast("map<string,double>"))
+                      .alias("city_share"))
 
 
 def high_intent_users(ev: DataFrame, as_of: dt.datetime, minutes: int = 360) -> DataFrame:

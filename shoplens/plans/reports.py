@@ -20,6 +20,9 @@ UTC = dt.timezone.utc
 HIGH_INTENT_AS_OF = dt.datetime(2026, 3, 29, tzinfo=UTC)
 RESUME_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=UTC)
 
+# Hours touched by late arrivals are broadcast up to this many (over a century).
+TOUCHED_BROADCAST_ROWS = 1_000_000
+
 
 def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics with the change from the previous hour."""
@@ -139,12 +142,14 @@ def write_hourly(m: DataFrame, path: str) -> None:
 def upsert_hourly(history_events: DataFrame, new_events: DataFrame, path: str) -> None:
     """Recompute the hours that ``new_events`` touch from all events of those
     hours and rewrite just those partitions of the table at ``path``."""
-    touched = (new_events.select(F.window("ts", "1 hour").start.alias("window_start"))
+    touched = (new_events.select(metrics.window_start_of("ts", 3600).alias("window_start"))
                .distinct())
-    # Touched hours are bounded by the hours in the history, a small table.
-    hours = F.broadcast(touched)
+    # Touched hours are at most the hours the history spans: broadcast them
+    # when that count is small, as it is for any realistic history.
+    hours = F.broadcast(touched) if touched.count() <= TOUCHED_BROADCAST_ROWS else touched
     all_events = history_events.unionByName(new_events)
-    in_touched = (all_events.withColumn("window_start", F.window("ts", "1 hour").start)
+    in_touched = (all_events
+                  .withColumn("window_start", metrics.window_start_of("ts", 3600))
                   .join(hours, "window_start", "left_semi").drop("window_start"))
     write_hourly(metrics.hourly_metrics(in_touched), path)
 
