@@ -34,12 +34,13 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or,
+    failing that, the context's checkpoint folder).
 
     Streaming checkpoints, state tables and lineage cuts live here, so that
-    they survive the loss of any executor.  The setting must be present.
+    they survive the loss of any executor.  One of the two must be set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

@@ -18,7 +18,7 @@ def spark():
     # Tests run on one machine: use a private checkpoint folder when the
     # session does not name a shared one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
