@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schema
 from shoplens.functions.columns import (
-    is_event, shortest_decimal, utc_date, utc_day_of_week, utc_hour,
+    shortest_decimal, utc_date, utc_day_of_week, utc_hour,
 )
 
 EVENT_COLUMNS = ["seq", "user_id", "ts", "event", "product", "category", "city", "price"]
@@ -60,10 +60,6 @@ def purchases(ev: DataFrame) -> DataFrame:
     return ev.filter(F.col("event") == schema.PURCHASE)
 
 
-def is_browse(event: str = "event", view_events=schema.BROWSE_EVENTS):
-    return F.coalesce(F.col(event).isin(*view_events), F.lit(False))
-
-
 def is_tech(category: str = "category", tech_category: str = schema.TECH_CATEGORY):
     return F.coalesce(F.col(category) == F.lit(tech_category), F.lit(False))
 

@@ -4,7 +4,6 @@ and alerts.  Windows are hourly unless stated, top lists are per UTC day."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import alerts, events, metrics
 from shoplens.sources.tables import read_shop_events

@@ -8,13 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import is_event
 from shoplens.operators import audiences, metrics, reports, sessions
 from shoplens.plans import history
 from shoplens.plans.audiences import SCAN_COLS, scanned
 from shoplens.session import scratch_path
 from shoplens.sources.tables import read_campaign_calendar, read_shop_events
-from shoplens import schema
 
 UTC = dt.timezone.utc
 HIGH_INTENT_AS_OF = dt.datetime(2026, 3, 29, tzinfo=UTC)

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.operators import audiences, sessions
 from shoplens.streaming.classifier import fold_user_events

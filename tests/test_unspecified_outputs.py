@@ -3,7 +3,6 @@ their stated error bounds."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
