@@ -30,9 +30,11 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def percent(num: Column, den: Column, places: int = 1) -> Column:
-    """``100 * num / den`` rounded half up, 0.0 when ``den`` is zero."""
-    return F.coalesce(round_half_up(F.lit(100.0) * safe_ratio(num, den), places),
-                      F.lit(0.0))
+    """``(100.0 * num) / den`` in doubles, rounded half up; 0.0 when ``den``
+    is zero.  The multiplication comes first: 100 * 46 / 160 is exactly
+    28.75 and rounds to 28.8, while 100 * (46 / 160) is just under it."""
+    ratio = F.when(den != 0, F.lit(100.0) * num.cast("double") / den.cast("double"))
+    return F.coalesce(round_half_up(ratio, places), F.lit(0.0))
 
 
 def count_of(map_col: Column | str, key: str) -> Column:

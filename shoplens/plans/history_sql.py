@@ -45,7 +45,7 @@ hourly AS (
 ),
 hm AS (
   SELECT *, CASE WHEN add_cart = 0 THEN 0.0
-                 ELSE floor(100.0 * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct
+                 ELSE floor(CAST(100 AS DOUBLE) * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct
   FROM hourly
 )"""
 
@@ -198,7 +198,7 @@ cities AS (
 SELECT b.window_start, b.window_end, b.total_events, b.events_per_second, b.active_users,
   t.events_by_type,
   CASE WHEN b.add_cart = 0 THEN 0.0
-       ELSE floor(100.0 * b.purchases / b.add_cart * 10 + 0.5) / 10 END AS conversion_pct,
+       ELSE floor(CAST(100 AS DOUBLE) * b.purchases / b.add_cart * 10 + 0.5) / 10 END AS conversion_pct,
   coalesce(p.top_viewed, []) AS top_viewed, coalesce(p.top_purchased, []) AS top_purchased,
   coalesce(c.purchases_by_city, MAP {}) AS purchases_by_city""" + extra + """
 FROM base b JOIN types t USING (window_start)

@@ -24,7 +24,7 @@ per AS (
 ),
 conv AS (
   SELECT *, CASE WHEN add_cart = 0 THEN 0.0
-                 ELSE floor(100.0 * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct
+                 ELSE floor(CAST(100 AS DOUBLE) * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct
   FROM per
 )
 SELECT campaign, events, active_users, add_cart, purchases, conversion_pct,
@@ -52,10 +52,10 @@ city AS (
 )
 SELECT total_events, active_users, add_cart, purchases,
   CASE WHEN add_cart = 0 THEN 0.0
-       ELSE floor(100.0 * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct,
+       ELSE floor(CAST(100 AS DOUBLE) * purchases / add_cart * 10 + 0.5) / 10 END AS conversion_pct,
   coalesce((SELECT list({'product': product, 'n': n} ORDER BY n DESC, product) FROM prod), [])
     AS top_purchased,
-  coalesce((SELECT map_from_entries(list((city, floor(100.0 * n / (SELECT sum(n) FROM city)
+  coalesce((SELECT map_from_entries(list((city, floor(CAST(100 AS DOUBLE) * n / (SELECT sum(n) FROM city)
                                                 * 10 + 0.5) / 10))) FROM city), MAP {})
     AS city_share
 FROM tot"""

@@ -54,3 +54,10 @@ def test_dashboard_alert_messages(spark):
         (1, "payment_failures"): "Alta tasa de pagos rechazados: 2 fallidos vs 3 exitosos.",
         (2, "low_conversion"): "Conversión baja: 12.5% de los carritos terminan en compra.",
     }
+
+
+def test_conversion_multiplies_before_dividing(spark):
+    """100 * 46 / 160 is exactly 28.75 and rounds to 28.8; dividing first
+    would give a value just under 28.75."""
+    row = spark.range(1).select(percent(F.lit(46), F.lit(160)).alias("c")).first()
+    assert row.c == 28.8
