@@ -207,6 +207,8 @@ def session_summaries(scanned: DataFrame, initial_state: DataFrame | None = None
         F.count_if(is_event(schema.ADD_CART)).alias("cart_adds"),
         F.max(F.when(is_event(schema.PURCHASE), F.col("price"))).alias("_max_price"),
         F.count_if(is_event(schema.LOGOUT)).alias("_logouts"),
+        F.count_if(is_event(schema.PURCHASE)).alias("purchases"),
+        F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts")))
     max_purchase = F.greatest(F.coalesce(F.col("_max_price"), F.lit(0.0)), F.lit(0.0))
     if initial_state is not None:
@@ -279,3 +281,16 @@ def user_state(scanned: DataFrame, summaries: DataFrame) -> DataFrame:
                     F.coalesce(F.col("max_purchase"), F.lit(0.0)).alias("max_purchase"),
                     F.col("lifetime_purchases").cast("long").alias("lifetime_purchases"),
                     F.col("_last.agent_type").alias("agent_type")))
+
+
+def session_funnel(summaries: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Sessions by the window of their first event, and how many of them
+    reached a view, a cart add and a purchase: where shoppers drop off."""
+    start = F.unix_micros("first_ts")
+    width = F.lit(int(seconds) * 1_000_000)
+    return (summaries.groupBy(F.timestamp_micros(start - F.pmod(start, width))
+                              .alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.col("views") > 0).alias("with_view"),
+                 F.count_if(F.col("cart_adds") > 0).alias("with_cart_add"),
+                 F.count_if(F.col("purchases") > 0).alias("with_purchase")))

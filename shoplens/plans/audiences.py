@@ -94,3 +94,9 @@ def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.label_combinations(classify_audiences(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per hour of their first event that reached a view, a cart add
+    and a purchase."""
+    return sessions.session_funnel(summaries(spark, data_dir))

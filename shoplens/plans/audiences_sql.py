@@ -129,3 +129,18 @@ LABEL_COMBINATIONS_SQL = "WITH " + _SCAN + """
 SELECT array_to_string(labels, ' | ') AS audiencias, CAST(count(*) AS BIGINT) AS sessions,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM labelled WHERE len(labels) > 0 GROUP BY 1"""
+
+SESSION_FUNNEL_SQL = "WITH " + _SCAN + """,
+funnel AS (
+  SELECT user_id, session_no, min(ts) AS first_ts,
+         count(*) FILTER (WHERE event IN ('VIEW_PRODUCT', 'SEARCH')) > 0 AS viewed,
+         count(*) FILTER (WHERE event = 'ADD_CART') > 0 AS added,
+         count(*) FILTER (WHERE event = 'PURCHASE') > 0 AS bought
+  FROM scan GROUP BY user_id, session_no
+)
+SELECT to_timestamp(floor(epoch(first_ts) / 3600) * 3600) AS window_start,
+       CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE viewed) AS BIGINT) AS with_view,
+       CAST(count(*) FILTER (WHERE added) AS BIGINT) AS with_cart_add,
+       CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS with_purchase
+FROM funnel GROUP BY 1"""
