@@ -123,3 +123,14 @@ def label_combinations(aud: DataFrame) -> DataFrame:
     return (aud.groupBy("audiencias")
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.countDistinct("user_id").alias("users")))
+
+
+def daily_audience_sizes(aud: DataFrame) -> DataFrame:
+    """Sessions and distinct users per label per UTC day of the logout
+    (``aud`` must carry the logout's ``ts``)."""
+    micros = F.unix_micros("ts")
+    day = F.timestamp_micros(micros - F.pmod(micros, F.lit(86_400 * 1_000_000)))
+    return (aud.select(day.alias("window_start"), "user_id", F.explode("labels").alias("label"))
+            .groupBy("window_start", "label")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.countDistinct("user_id").alias("users")))

@@ -100,3 +100,9 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per hour of their first event that reached a view, a cart add
     and a purchase."""
     return sessions.session_funnel(summaries(spark, data_dir))
+
+
+def daily_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and shoppers per audience label per UTC day of the logout."""
+    labelled = audiences.classify_audiences(features(spark, data_dir), keep=("ts",))
+    return audiences.daily_audience_sizes(labelled)

@@ -144,3 +144,9 @@ SELECT to_timestamp(floor(epoch(first_ts) / 3600) * 3600) AS window_start,
        CAST(count(*) FILTER (WHERE added) AS BIGINT) AS with_cart_add,
        CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS with_purchase
 FROM funnel GROUP BY 1"""
+
+DAILY_AUDIENCE_SIZES_SQL = "WITH " + _SCAN + """,
+aud AS (SELECT ts, user_id, unnest(labels) AS label FROM labelled WHERE len(labels) > 0)
+SELECT to_timestamp(floor(epoch(ts) / 86400) * 86400) AS window_start, label,
+       CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM aud GROUP BY 1, 2"""
