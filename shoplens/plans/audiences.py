@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shoplens.operators import audiences, sessions
 from shoplens.sources.tables import read_shop_events
 
-SCAN_COLS = ["seq", "user_id", "ts", "event", "product", "category", "price",
-             "event_time", "agent_type"]
+# Columns the session scan and its consumers read; anything else stays out of
+# the shuffle and the checkpoint.
+SCAN_COLS = ["seq", "user_id", "ts", "event", "category", "price", "event_time",
+             "agent_type"]
 
 
 def session_events(spark: SparkSession, data_dir: str) -> DataFrame:
