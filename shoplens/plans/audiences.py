@@ -23,39 +23,48 @@ def session_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scanned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event running state: session number, lifetime purchases, cart balance."""
     return sessions.scan_user_events(session_events(spark, data_dir))
 
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session counts of views, tech views, cart adds, purchases and the top purchase."""
     return sessions.session_summaries(scanned(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifier inputs for each closed session, as of its logout."""
     scan = scanned(spark, data_dir)
     return sessions.session_features(scan, sessions.session_summaries(scan))
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with its shopper's session number (a logout closes a session)."""
     return sessions.sessionize(scanned(spark, data_dir))
 
 
 def cart_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items left in the cart after every event."""
     return sessions.cart_balance(scanned(spark, data_dir))
 
 
 def lifetime_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of each shopper's purchases, never reset."""
     return sessions.lifetime_purchases(scanned(spark, data_dir))
 
 
 def session_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and Electronics views per session, with a closed flag."""
     return sessions.session_views(summaries(spark, data_dir))
 
 
 def session_cart_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions per session."""
     return sessions.session_cart_adds(summaries(spark, data_dir))
 
 
 def session_max_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest completed purchase per session, 0.0 when none."""
     return sessions.session_max_purchase(summaries(spark, data_dir))
 
 
@@ -65,23 +74,28 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_abandoners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed sessions ending with items in the cart."""
     return audiences.cart_abandoners(session_features(spark, data_dir))
 
 
 def frequent_buyers(spark: SparkSession, data_dir: str, min_purchases: int = 3) -> DataFrame:
+    """Closed sessions of shoppers with at least three lifetime purchases."""
     return audiences.frequent_buyers(session_features(spark, data_dir), min_purchases)
 
 
 def premium_buyers(spark: SparkSession, data_dir: str, above: float = 1500.0) -> DataFrame:
+    """Closed sessions with a single purchase above the premium threshold."""
     return audiences.premium_buyers(session_features(spark, data_dir), above)
 
 
 def category_affinity(spark: SparkSession, data_dir: str, min_share: float = 0.6
                       ) -> DataFrame:
+    """Closed sessions where at least 60% of views were Electronics."""
     return audiences.category_affinity(session_features(spark, data_dir), min_share)
 
 
 def churn_risk(spark: SparkSession, data_dir: str, min_views: int = 5) -> DataFrame:
+    """Closed sessions with many views and no cart addition."""
     return audiences.churn_risk(session_features(spark, data_dir), min_views)
 
 
@@ -91,10 +105,12 @@ def classify_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and distinct shoppers per audience label over the whole history."""
     return audiences.audience_sizes(classify_audiences(spark, data_dir))
 
 
 def label_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and distinct shoppers per exact label combination."""
     return audiences.label_combinations(classify_audiences(spark, data_dir))
 
 

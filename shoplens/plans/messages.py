@@ -28,11 +28,13 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed metrics records read back from the metrics topic."""
     return (messages.parse_metric_records(read_result_messages(spark, data_dir))
             .drop("msg_ts"))
 
 
 def parse_audience_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed audience records, with their label list, from the audience topic."""
     return (messages.parse_audience_records(read_result_messages(spark, data_dir))
             .drop("msg_ts"))
 

@@ -34,22 +34,26 @@ def compare_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of whole-history totals, top purchased products and city shares."""
     return reports.period_summary(history.usable(spark, data_dir))
 
 
 def high_intent_users(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime = HIGH_INTENT_AS_OF, minutes: int = 360
                       ) -> DataFrame:
+    """Shoppers who added to cart and did not buy in the minutes before as_of."""
     return reports.high_intent_users(history.usable(spark, data_dir), as_of, minutes)
 
 
 def frequent_in_window(spark: SparkSession, data_dir: str, min_purchases: int = 3
                        ) -> DataFrame:
+    """Shoppers with at least min_purchases purchases within one UTC day."""
     return reports.frequent_in_window(history.usable(spark, data_dir), min_purchases)
 
 
 def open_sessions_at_risk(spark: SparkSession, data_dir: str, min_views: int = 5
                           ) -> DataFrame:
+    """Shoppers whose unclosed session has many views and no cart add."""
     return reports.open_sessions_at_risk(
         sessions.session_summaries(scanned(spark, data_dir)), min_views)
 
@@ -76,6 +80,7 @@ def arrival_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_after(ev: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+    """Each user's classifier state after applying ev in arrival order."""
     scan = sessions.scan_user_events(ev, order=sessions.ARRIVAL_ORDER,
                                      initial_state=initial_state)
     summ = sessions.session_summaries(scan, initial_state=initial_state)
