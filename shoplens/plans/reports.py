@@ -133,13 +133,17 @@ def _hour_key(c: str = "window_start"):
     return F.date_format(F.to_utc_timestamp(F.col(c), F.current_timezone()), "yyyy-MM-dd-HH")
 
 
-def write_hourly(m: DataFrame, path: str) -> None:
-    """Write hourly metrics partitioned by hour, replacing only the hours
-    present in ``m`` (dynamic partition overwrite)."""
+def write_hourly(m: DataFrame, path: str, replace_hours: bool = True) -> None:
+    """Write hourly metrics partitioned by hour.  With ``replace_hours`` only
+    the hours present in ``m`` are replaced (dynamic partition overwrite);
+    otherwise a new table is written."""
     # One file per hour partition: group each hour's rows into one task.
-    (m.withColumn("hour", _hour_key()).repartition("hour")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(path))
+    w = m.withColumn("hour", _hour_key()).repartition("hour").write.partitionBy("hour")
+    if replace_hours:
+        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = w.mode("errorifexists")
+    w.parquet(path)
 
 
 def upsert_hourly(history_events: DataFrame, new_events: DataFrame, path: str) -> None:
@@ -165,7 +169,7 @@ def upsert_hourly_metrics(spark: SparkSession, data_dir: str,
     early = history.events.usable_events(raw.filter(F.col("arrival_ts") < F.lit(cutoff)))
     late = history.events.usable_events(raw.filter(F.col("arrival_ts") >= F.lit(cutoff)))
     path = scratch_path(spark, "hourly_metrics")
-    write_hourly(metrics.hourly_metrics(early), path)
+    write_hourly(metrics.hourly_metrics(early), path, replace_hours=False)
     upsert_hourly(early, late, path)
     return spark.read.parquet(path).drop("hour")
 
