@@ -21,6 +21,15 @@ from shoplens.functions.columns import (
 EVENT_COLUMNS = ["seq", "user_id", "ts", "event", "product", "category", "city", "price"]
 
 
+def merge_events(*feeds: DataFrame) -> DataFrame:
+    """Union of event feeds (the user-activity and checkout topics), keeping
+    every row: identical events from two feeds both count."""
+    out = feeds[0]
+    for feed in feeds[1:]:
+        out = out.unionByName(feed, allowMissingColumns=True)
+    return out
+
+
 def dedupe_replayed_events(ev: DataFrame) -> DataFrame:
     """One row per ``seq``.  Rows sharing a seq are identical landing replays,
     so a plain ``distinct`` removes them: a hash aggregation with map-side

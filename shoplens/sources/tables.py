@@ -64,3 +64,23 @@ def stream_event_messages(spark: SparkSession, data_dir: str, **opts) -> DataFra
 
 def stream_result_messages(spark: SparkSession, data_dir: str, **opts) -> DataFrame:
     return stream_table(spark, data_dir, "result_messages", schema.TOPIC_MESSAGES, **opts)
+
+
+def kafka_topic_stream(spark: SparkSession, servers: str, topics: list[str],
+                       starting_offsets: str = "earliest") -> DataFrame:
+    """Topic records from Kafka in the same columns as the topic tables:
+    ``topic, msg_partition, msg_offset, msg_ts, value`` (UTF-8 text; keys are
+    ignored).  Input topics are read from the earliest offset; the live
+    results feed tails the output topics from ``latest``.  Needs the Kafka
+    connector on the classpath."""
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", ",".join(topics))
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return raw.select(
+        "topic",
+        raw["partition"].cast("int").alias("msg_partition"),
+        raw["offset"].cast("long").alias("msg_offset"),
+        raw["timestamp"].alias("msg_ts"),
+        raw["value"].cast("string").alias("value"))

@@ -203,3 +203,11 @@ def test_split_heavy_users_in_arrival_order(spark, small_dir):
     scan = sessions.scan_user_events(ev, order=sessions.ARRIVAL_ORDER, max_rows_per_task=300)
     state = sessions.user_state(scan, sessions.session_summaries(scan))
     assert_same_rows(state, USER_STATE_SNAPSHOT_SQL, small_dir)
+
+
+def test_merge_events_keeps_both_feeds(spark):
+    from shoplens.operators.events import merge_events
+    user_feed = E.frame(spark, E.rows_for("M1", E.parse_case("I A O")))
+    checkout = E.frame(spark, E.rows_for("M1", E.parse_case("P10"), start_seq=10))
+    merged = merge_events(user_feed, checkout, checkout)
+    assert merged.count() == 5
