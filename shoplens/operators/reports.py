@@ -45,9 +45,11 @@ def calendar_hours(calendar: DataFrame) -> DataFrame:
                     F.explode(F.sequence(start_h, end_h)).alias("hour_bucket")))
 
 
-def assign_campaigns(ev: DataFrame, calendar: DataFrame) -> DataFrame:
+def assign_campaigns(ev: DataFrame, calendar: DataFrame, keep: tuple[str, ...] = ()
+                     ) -> DataFrame:
     """Each event once per campaign name whose periods contain its time, or
-    once under the baseline name when no period does."""
+    once under the baseline name when no period does; ``keep`` names extra
+    event columns to carry."""
     hours = calendar_hours(calendar)
     n_rows = hours.count()
     if n_rows <= CALENDAR_BROADCAST_ROWS:
@@ -57,11 +59,33 @@ def assign_campaigns(ev: DataFrame, calendar: DataFrame) -> DataFrame:
             & (tagged["ts"] >= hours["starts_at"]) & (tagged["ts"] < hours["ends_at"]))
     joined = tagged.join(hours, cond, "left")
     # An event inside two periods of one name counts once for that name.
-    return (joined.select("seq", "user_id", "event",
+    return (joined.select("seq", "user_id", "event", *keep,
                           F.coalesce(F.col("name"), F.lit(BASELINE)).alias("campaign"))
             .distinct())
 
 
+def campaign_product_lift(ev: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Purchases per product in each campaign (and the baseline), the
+    product's share of that campaign's purchases, and the change of that
+    share against the baseline.  Shares are percentages, one place."""
+    bought = ev.filter((F.col("event") == schema.PURCHASE) & F.col("product").isNotNull())
+    tagged = assign_campaigns(bought.select("seq", "user_id", "event", "ts", "product"),
+                              calendar, keep=("product",))
+    per = tagged.groupBy("campaign", "product").agg(F.count(F.lit(1)).alias("purchases"))
+    # One row per campaign name: a tiny table.
+    total = F.sum("purchases").over(Window.partitionBy("campaign"))
+    per = per.withColumn("share_pct", round_half_up(
+        F.lit(100.0) * F.col("purchases").cast("double") / total.cast("double"), 1))
+    base = (per.filter(F.col("campaign") == BASELINE)
+            .select("product", F.col("share_pct").alias("_base_share")))
+    return (per.join(base, "product", "left")
+            .select("campaign", "product", "purchases", "share_pct",
+                    F.when(F.col("campaign") != BASELINE,
+                           round_half_up(F.col("share_pct")
+                                         - F.coalesce(F.col("_base_share"), F.lit(0.0)), 1))
+                    .alias("share_lift_pct")))
+
+
 def compare_campaigns(ev: DataFrame, calendar: DataFrame) -> DataFrame:
     """Events, shoppers and conversion per campaign and for the baseline,
     with each campaign's conversion lift over the baseline."""

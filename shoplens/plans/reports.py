@@ -33,6 +33,12 @@ def compare_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_campaign_calendar(spark, data_dir))
 
 
+def campaign_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of purchases per campaign against the baseline."""
+    return reports.campaign_product_lift(history.usable(spark, data_dir),
+                                         read_campaign_calendar(spark, data_dir))
+
+
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of whole-history totals, top purchased products and city shares."""
     return reports.period_summary(history.usable(spark, data_dir))

@@ -105,3 +105,23 @@ FROM labelled l JOIN ev USING (seq)
 WHERE len(l.labels) > 0 AND ev.arrival_ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00'"""
 
 UPSERT_HOURLY_METRICS_SQL = HOURLY_METRICS_SQL
+
+CAMPAIGN_PRODUCT_LIFT_SQL = "WITH " + _USABLE + """,
+tagged AS (
+  SELECT DISTINCT e.seq, e.product, coalesce(c.name, '(none)') AS campaign
+  FROM ev e LEFT JOIN campaign_calendar c ON e.ts >= c.starts_at AND e.ts < c.ends_at
+  WHERE e.event = 'PURCHASE' AND e.product IS NOT NULL
+),
+per AS (
+  SELECT campaign, product, CAST(count(*) AS BIGINT) AS purchases FROM tagged GROUP BY ALL
+),
+shares AS (
+  SELECT *, floor(CAST(100 AS DOUBLE) * purchases / sum(purchases) OVER (PARTITION BY campaign)
+                  * 10 + 0.5) / 10 AS share_pct
+  FROM per
+)
+SELECT s.campaign, s.product, s.purchases, s.share_pct,
+  CASE WHEN s.campaign <> '(none)'
+       THEN floor((s.share_pct - coalesce(b.share_pct, 0.0)) * 10 + 0.5) / 10 END
+    AS share_lift_pct
+FROM shares s LEFT JOIN shares b ON b.campaign = '(none)' AND b.product = s.product"""
