@@ -211,3 +211,53 @@ def test_merge_events_keeps_both_feeds(spark):
     checkout = E.frame(spark, E.rows_for("M1", E.parse_case("P10"), start_seq=10))
     merged = merge_events(user_feed, checkout, checkout)
     assert merged.count() == 5
+
+
+EVENT_KINDS = ["LOGIN", "LOGOUT", "VIEW_PRODUCT", "SEARCH", "ADD_CART", "REMOVE_CART",
+               "PURCHASE", "PAYMENT_FAILED", "Purchase"]
+
+
+def _generated_history():
+    from hypothesis import strategies as st
+    event = st.fixed_dictionaries({
+        "event": st.sampled_from(EVENT_KINDS),
+        "category": st.sampled_from(["Electronics", "Furniture", "electronics", None]),
+        "price": st.sampled_from([None, 5.0, 1500.0, 1500.01, 3000.0]),
+    })
+    return st.tuples(st.lists(event, min_size=1, max_size=80), st.integers(0, 80))
+
+
+def test_streaming_fold_property():
+    """Any history, cut anywhere into two micro-batches, folds like the plain
+    fold: same logouts, same features, same final lifetime count."""
+    import pandas as pd
+    from hypothesis import given, settings
+
+    @settings(max_examples=200, deadline=None)
+    @given(_generated_history())
+    def check(case):
+        evs, cut = case
+        for i, e in enumerate(evs):
+            e["seq"] = i + 1
+        pdf = pd.DataFrame({"seq": [e["seq"] for e in evs], "user_id": "H", "ts": pd.NaT,
+                            "event": [e["event"] for e in evs],
+                            "category": [e["category"] for e in evs],
+                            "price": [e["price"] for e in evs], "event_time": "t",
+                            "agent_type": "A"})
+        cut = min(cut, len(evs))
+        state = (0, 0, 0, 0, 0.0, 0, -1)
+        outs = []
+        for part in (pdf.iloc[:cut], pdf.iloc[cut:]):
+            if len(part):
+                out, state = fold_user_events(part.reset_index(drop=True), state)
+                outs.append(out)
+        got = pd.concat(outs) if outs else pd.DataFrame()
+        _, logouts, final = fold(evs)
+        assert list(got.get("seq", [])) == [f["seq"] for f in logouts]
+        for (_, g), f in zip(got.iterrows(), logouts):
+            for k in ("views", "tech_views", "cart_adds", "open_cart", "lifetime_purchases"):
+                assert g[k] == f[k]
+            assert g["max_purchase"] == pytest.approx(f["max_purchase"])
+        assert state[5] == final["lifetime_purchases"]
+
+    check()
