@@ -38,7 +38,8 @@ SKETCH = 1 << 16
 MAX_LEVEL = 8
 #: Cost of verifying one candidate, in posting rows.
 VERIFY_COST = 20.0
-BLOCK_BYTES = 16 << 20
+#: A usual text's size, and how much text one block of pairs should hold.
+TEXT_BYTES, BLOCK_BYTES = 8192, 16 << 20
 #: Texts that lead a list of texts with a shared shingle, for any one group of copies.
 LEADERS = 8
 
@@ -129,23 +130,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "node": pa.array([x for _, x in found], pa.int64())})
 
 
-def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = batch["node"].to_pylist()
-        held, size = [], 0
-        for row, s in _sets(batch["text"]):
-            held.append((nodes[row], s.tobytes()))
-            size += 8 * len(s)
-            if size > 4 << 20 or row == batch.num_rows - 1:
-                yield pa.record_batch({"node": pa.array([x for x, _ in held], pa.int64()),
-                                       "shingles": pa.array([x for _, x in held], pa.binary())})
-                held, size = [], 0
-
-
-def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-    """The pairs of one block whose sets overlap by three quarters or more."""
-    known = {k: np.frombuffer(v, np.uint64) for k, v in
-             zip(sets["node"].to_pylist(), sets["shingles"].to_pylist(), strict=True)}
+def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """The pairs of one block whose shingle sets overlap by three quarters or more."""
+    nodes = texts["node"].to_pylist()
+    known = {nodes[row]: shingles for row, shingles in _sets(texts["text"].cast(pa.large_string()).combine_chunks())} if nodes else {}
     keep = []
     for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
         x, y = known[a], known[b]
@@ -160,19 +148,16 @@ def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
 
 def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links among candidate pairs.  Pairs are dealt into blocks by both ends, so
-    a set travels once to each block that needs it and not once for each pair."""
+    a text travels once to each block that needs it and not once for each pair."""
     pairs = pairs.checkpoint()
-    held = pairs.count() * 8192
-    side = max(4, math.ceil(math.sqrt(held / BLOCK_BYTES)))
+    side = max(4, math.ceil(math.sqrt(pairs.count() * TEXT_BYTES / BLOCK_BYTES)))
     block = (F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))).alias("block")
     pairs = pairs.select("a", "b", block)
-    wanted = (pairs.select(F.col("a").alias("node"), "block")
-              .union(pairs.select(F.col("b").alias("node"), "block")).distinct()
-              .select("node", (F.col("block") + 0).alias("home")))
-    chosen = nodes.join(wanted.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(_node_sets, "node long, shingles binary")
-    return (pairs.groupBy("block").cogroup(sets.join(wanted, "node").groupBy("home"))
-            .applyInArrow(_linked, "a long, b long"))
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node")
+              .agg(F.collect_set("block").alias("homes")))  # at most 2 * side
+    one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("node", "one.*")
+    texts = docs.join(one, "doc_id").select("node", "text", F.explode("homes").alias("home"))
+    return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
 
 
 def _of_like_size(pairs: DataFrame) -> DataFrame:
@@ -182,10 +167,14 @@ def _of_like_size(pairs: DataFrame) -> DataFrame:
 
 
 def _enough_shared(pairs: DataFrame) -> DataFrame:
-    """Pairs that share as many prefix shingles as the lower of their levels."""
-    level = F.least(F.first("size_a") % 16, F.first("size_b") % 16)
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), level.alias("level"))
-            .where("shared >= level").select("a", "b"))
+    """Pairs that share enough prefix shingles for a link: as many as the lower of their
+    levels, and as many as the rest of the sets cannot make up for."""
+    sizes = [F.floor(F.first(c) / 16) for c in ("size_a", "size_b")]
+    levels = [F.first(c) % 16 for c in ("size_a", "size_b")]
+    rest = F.greatest(*(F.ceil(n * 3 / 4) - level for n, level in zip(sizes, levels, strict=True)))
+    needed = F.greatest(F.least(*levels), F.ceil((sizes[0] + sizes[1]) * 3 / 7) - rest)
+    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), needed.alias("needed"))
+            .where("shared >= needed").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
