@@ -40,6 +40,8 @@ MAX_LEVEL = 8
 VERIFY_COST = 20.0
 #: A usual text's size, and how much text one block of pairs should hold.
 TEXT_BYTES, BLOCK_BYTES = 8192, 16 << 20
+#: Texts of one family of copies that are verified in one block.
+FAMILY = 2_000
 #: Texts that lead a list of texts with a shared shingle, for any one group of copies.
 LEADERS = 8
 
@@ -146,15 +148,30 @@ def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links among candidate pairs.  Pairs are dealt into blocks by both ends, so
-    a text travels once to each block that needs it and not once for each pair."""
+def _deal_by_leader(pairs: DataFrame) -> DataFrame:
+    """Pairs (a leads b) in blocks that hold all pairs of b and mostly those of its family,
+    so that a text is needed in one or two of them.  Large families are split."""
+    pairs = pairs.checkpoint()
+    blocks = max(16, math.ceil(pairs.count() * TEXT_BYTES / BLOCK_BYTES))
+    family = pairs.groupBy("b").agg(F.min("a").alias("family"))
+    parts = family.groupBy("family").agg(F.ceil(F.count("*") / FAMILY).alias("parts"))
+    place = F.xxhash64("family", F.pmod(F.xxhash64("b"), F.col("parts")))
+    homes = family.join(parts, "family").select("b", F.pmod(place, F.lit(blocks)).alias("block"))
+    return pairs.join(homes, "b").select("a", "b", "block").checkpoint()
+
+
+def _deal_by_ends(pairs: DataFrame) -> DataFrame:
+    """Pairs in blocks by both ends: a text is needed once in each of a few blocks and not
+    once for each of its pairs."""
     pairs = pairs.checkpoint()
     side = max(4, math.ceil(math.sqrt(pairs.count() * TEXT_BYTES / BLOCK_BYTES)))
-    block = (F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))).alias("block")
-    pairs = pairs.select("a", "b", block)
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node")
-              .agg(F.collect_set("block").alias("homes")))  # at most 2 * side
+    block = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
+    return pairs.select("a", "b", block.alias("block"))
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links among candidate pairs, block by block."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("homes"))
     one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("node", "one.*")
     texts = docs.join(one, "doc_id").select("node", "text", F.explode("homes").alias("home"))
     return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
@@ -195,12 +212,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                            F.min(F.struct(lot.alias("lot"), "node", "size")).alias("lead"))
              .where("low < high").select("token", F.col("lead.node").alias("leader"), F.col("lead.size").alias("leader_size")))
     shared = postings.join(lists, "token").distinct().checkpoint()
-    stars = _ordered(shared.where("node <> leader"), "leader", "leader_size", "node", "size")
-    links = _verify(_of_like_size(stars).select("a", "b").distinct(), docs, nodes).checkpoint()
+    stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"),
+                                                  F.col("leader_size").alias("size_a"), F.col("size").alias("size_b"))
+    links = _verify(_deal_by_leader(_of_like_size(stars).select("a", "b").distinct()), docs, nodes).checkpoint()
     groups = connected_components(links).checkpoint()
 
     rest = _between_groups(shared, groups)
-    links = links.union(_verify(_enough_shared(_of_like_size(rest)), docs, nodes)).checkpoint()
+    links = links.union(_verify(_deal_by_ends(_enough_shared(_of_like_size(rest))), docs, nodes)).checkpoint()
     groups = connected_components(links)
     out = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = out.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
