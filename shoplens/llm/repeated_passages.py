@@ -11,7 +11,6 @@ looked up themselves, so each word inside any repeated window is found and no ot
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -26,8 +25,6 @@ WINDOW, ANCHOR = 35, 12
 SPREAD = WINDOW - ANCHOR + 1
 #: Windows in one index row.
 BLOCK = 48
-#: Occurrences from which an anchor's windows are dealt out one by one.
-HOT = 5_000
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
