@@ -52,8 +52,9 @@ def window_alerts(m: DataFrame, below: float = 20.0, ratio: float = 0.3) -> Data
 def record_alerts(records: DataFrame, below: float = 20.0, ratio: float = 0.3) -> DataFrame:
     """Alerts on metrics records read back from the metrics topic, with the
     dashboard's message text.  Counts come from the ``events_by_type`` map,
-    where a missing entry reads as 0."""
+    where a missing entry reads as 0, as does a missing conversion."""
     with_counts = (records
+                   .withColumn("conversion_pct", F.coalesce("conversion_pct", F.lit(0.0)))
                    .withColumn("add_cart", count_of("events_by_type", "ADD_CART"))
                    .withColumn("purchases", count_of("events_by_type", "PURCHASE"))
                    .withColumn("payment_failed", count_of("events_by_type", "PAYMENT_FAILED")))

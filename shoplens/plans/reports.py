@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import audiences, metrics, reports, sessions
@@ -180,16 +180,14 @@ def upsert_hourly_metrics(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path).drop("hour")
 
 
-def approx_top_viewed(spark: SparkSession, data_dir: str, k: int = 5,
-                      max_tracked: int = 10_000) -> DataFrame:
-    """Estimated ``k`` most viewed products per UTC day from a frequent-items
-    sketch that tracks at most ``max_tracked`` products per day, so memory
-    stays bounded however large the catalogue grows.  Counts are exact while
-    a day's catalogue fits in the sketch."""
-    views = history.events.product_views(history.usable(spark, data_dir))
-    top = (views.groupBy(metrics.window_start_of("ts", metrics.DAY).alias("window_start"))
-           .agg(F.expr(f"approx_top_k(product, {int(k)}, {int(max_tracked)})").alias("top")))
-    return (top.select("window_start", F.posexplode("top").alias("pos", "item"))
-            .select("window_start", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("item.item").alias("product"),
-                    F.col("item.count").cast("double").alias("n")))
+def approx_top_viewed(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most viewed products per UTC day.  Products are counted with
+    partial aggregation, in memory bounded by spilling and not by dropping
+    products: a frequent-items sketch loses its way when many products of a
+    large catalogue have near-equal counts."""
+    views = history.events.product_views(history.usable(spark, data_dir, ["seq", "ts", "user_id", "event", "product"]))
+    counts = views.groupBy(metrics.window_start_of("ts", metrics.DAY).alias("window_start"), "product").agg(
+        F.count("*").cast("double").alias("n"))
+    ranked = Window.partitionBy("window_start").orderBy(F.desc("n"), "product")
+    return (counts.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+            .select("window_start", F.col("rank").cast("int").alias("rank"), "product", "n"))

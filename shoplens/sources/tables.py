@@ -1,8 +1,8 @@
 """Batch and streaming readers for the Parquet tables of one data folder.
 
 Each table lives in ``<data_dir>/<name>.parquet``.  Streaming readers use the
-folder as a file source restricted to that table's file name, so new files
-landed under the same name are picked up as new micro-batches.
+table's file, or the files in its folder, there and in sub-folders one level down,
+so new files landed under the same name are picked up as new micro-batches.
 """
 
 from __future__ import annotations
@@ -28,14 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  table_schema: T.StructType, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read ``name`` as a stream of Parquet files named ``<name>.parquet``
-    anywhere under ``data_dir`` (sub-folders included), oldest first."""
-    reader = (spark.readStream.schema(table_schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
+    """Read ``name`` as a stream, oldest file first: ``<name>.parquet`` in
+    ``data_dir`` or a folder in it, each a single file or a folder of part files."""
+    reader = spark.readStream.schema(table_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet,*/{name}.parquet}}")
 
 
 def read_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
