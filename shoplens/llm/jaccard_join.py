@@ -134,8 +134,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     """The pairs of one block whose shingle sets overlap by three quarters or more."""
-    nodes = texts["node"].to_pylist()
-    known = {nodes[row]: shingles for row, shingles in _sets(texts["text"].cast(pa.large_string()).combine_chunks())} if nodes else {}
+    column = texts["text"].cast(pa.large_string()).combine_chunks()
+    known = {_node(shingles): shingles for _, shingles in _sets(column) if len(shingles)}
     keep = []
     for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
         x, y = known[a], known[b]
@@ -173,7 +173,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links among candidate pairs, block by block."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("homes"))
     one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("node", "one.*")
-    texts = docs.join(one, "doc_id").select("node", "text", F.explode("homes").alias("home"))
+    texts = docs.join(one, "doc_id").select("text", F.explode("homes").alias("home"))
     return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
 
 
@@ -197,7 +197,8 @@ def _enough_shared(pairs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of near-duplicate texts.
 
-    `docs` has a unique `doc_id` and a `text`; other columns are ignored.  Returns
+    `docs` has a unique `doc_id` and a `text`; other columns are ignored, and rows without
+    an id link with nothing.  Returns
     one row for each document: doc_id, n_shingles (0 for a null, empty or blank
     text, which links with nothing) and component_id, the smallest doc_id that can
     be reached by links.
@@ -205,6 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     enable_checkpoints(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     nodes = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long").checkpoint()
+    docs = docs.where("doc_id is not null")
     postings = (docs.select("text").mapInArrow(_postings(frequency_sketch(docs)), "token long, node long, size long")
                 .repartition("token"))
     lot = F.xxhash64("node", F.pmod("token", F.lit(LEADERS)))

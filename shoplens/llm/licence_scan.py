@@ -21,7 +21,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(F.regexp_replace(text, "©|\\(c\\)|\\(C\\)", " copyright ")), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, common in SPELLINGS.items():
         plain = F.regexp_replace(plain, spelling, common)
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
     notice = r"^(copyright )+(\d{4}|by|the|all)\b|^copyright$|^all rights reserved$"
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(notice))
 

@@ -191,15 +191,21 @@ def mask_text(text: str | None, spans: str | None) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text = [mask_text(t.as_py(), s.as_py()) for t, s in zip(batch["text"], batch["spans"], strict=True)]
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(text, pa.string())).drop_columns(["spans"])
+def _masked(spans: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = [mask_text(t.as_py(), s.as_py()) for t, s in zip(batch["text"], batch[spans], strict=True)]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(text, pa.string())).drop_columns([spans])
+
+    return run
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """`docs` with personal data and disclosing terms masked in `text`; other columns stay."""
-    spans = find_personal_data(docs).where("spans <> ''").select(F.col("doc_id").alias("found_id"), "spans")
-    joined = docs.join(spans, F.col("doc_id") == F.col("found_id"), "left").drop("found_id")
-    return joined.mapInArrow(_masked, docs.schema)
+    name = "spans"
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    spans = find_personal_data(docs).where("spans <> ''").select("doc_id", F.col("spans").alias(name))
+    joined = docs.join(spans, "doc_id", "left").select(*docs.columns, name)
+    return joined.mapInArrow(_masked(name), docs.schema)

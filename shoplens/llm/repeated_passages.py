@@ -103,8 +103,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if factors.is_valid:
                 edge = np.zeros(len(words) + 1, np.int64)
                 for factor in factors.as_py():
-                    edge[factor["start"]] += 1
-                    edge[factor["start"] + factor["length"]] -= 1
+                    edge[min(len(words), factor["start"])] += 1
+                    edge[min(len(words), factor["start"] + factor["length"])] -= 1
                 keep = np.cumsum(edge[:-1]) == 0
                 gone = len(words) - int(keep.sum())
                 counts.append(len(words))
