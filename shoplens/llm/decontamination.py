@@ -64,10 +64,10 @@ def _windows(name: str, wanted: np.ndarray | None):
                         slot = seeds % U64(FILTER_BITS)
                         hit = (wanted[(slot >> U64(3)).astype(np.int64)] >> (slot & U64(7)).astype(np.uint8)) & 1 > 0
                         seeds, at = seeds[hit], at[hit]
-                    for k in range(0, len(at), 20_000):
-                        part = at[k:k + 20_000]
+                    for k in range(0, len(at), 4_000):
+                        part = at[k:k + 4_000]
                         yield pa.record_batch({
-                            "seed": seeds[k:k + 20_000].view(np.int64), name: ids.take(pa.array(words.first + owner[part])),
+                            "seed": seeds[k:k + 4_000].view(np.int64), name: ids.take(pa.array(words.first + owner[part])),
                             "at": part - words.offsets[owner[part]], "around": pa.array(_around(words, part), pa.binary())})
 
     return run

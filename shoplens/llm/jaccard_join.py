@@ -39,7 +39,7 @@ MAX_LEVEL = 8
 #: Cost of verifying one candidate, in posting rows.
 VERIFY_COST = 20.0
 #: A usual text's size, and how much text one block of pairs should hold.
-TEXT_BYTES, BLOCK_BYTES = 8192, 16 << 20
+TEXT_BYTES, BLOCK_BYTES = 8192, 8 << 20
 #: Texts of one family of copies that are verified in one block.
 FAMILY = 2_000
 #: Texts that lead a list of texts with a shared shingle, for any one group of copies.

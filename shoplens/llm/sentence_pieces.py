@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 MARK = "▁"
-CACHED_UNITS = 500_000
+CACHED_UNITS = 150_000
 CACHED_LENGTH = 48
 _NORMAL, _BYTE, _USER, _RANKED = 1, 6, 4, 2
 
@@ -190,8 +190,8 @@ class UnigramModel:
         known = self.known
         new = sorted({u for units in cut for u in units if u not in known}, key=len)
         short = bisect.bisect_right(new, CACHED_LENGTH, key=len)
-        for k in range(0, short, 10_000):
-            known.update(zip(new[k:min(short, k + 10_000)], self.segment_many(new[k:min(short, k + 10_000)]), strict=True))
+        for k in range(0, short, 5_000):
+            known.update(zip(new[k:min(short, k + 5_000)], self.segment_many(new[k:min(short, k + 5_000)]), strict=True))
         long = {u: np.array(self.segment(u), np.int32).tobytes() for u in new[short:]}
         get = (lambda u: known.get(u) or long[u]) if long else known.__getitem__
         return [None if t is None else np.frombuffer(b"".join(map(get, units)), np.int32)
@@ -213,8 +213,8 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
+            for k in range(0, batch.num_rows, 200):
+                part = batch.slice(k, 200)
                 texts = part["text"].to_pylist()
                 ids = model.encode_all(texts)
                 counts = np.array([0 if x is None else len(x) for x in ids], np.int64)
