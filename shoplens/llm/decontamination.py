@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoplens.llm.value_filter import build_filter, may_hold
 from shoplens.llm.words import U64, Words, mix, split_words
 
 #: Positions that each mask keeps; the other positions of its window may differ.
@@ -23,7 +24,6 @@ MASKS = ["11101011", "11010111", "1101100111", "1110010111"]
 REACH = 32
 MIN_OVERLAP = 12
 MIN_AGREEMENT = 0.75
-FILTER_BITS = 1 << 25
 
 
 def _seeds(words: Words, mask: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +61,7 @@ def _windows(name: str, wanted: np.ndarray | None):
                 for mask in range(len(MASKS)):
                     seeds, at = _seeds(words, mask)
                     if wanted is not None:
-                        slot = seeds % U64(FILTER_BITS)
-                        hit = (wanted[(slot >> U64(3)).astype(np.int64)] >> (slot & U64(7)).astype(np.uint8)) & 1 > 0
+                        hit = may_hold(wanted, seeds)
                         seeds, at = seeds[hit], at[hit]
                     for k in range(0, len(at), 4_000):
                         part = at[k:k + 4_000]
@@ -103,16 +102,6 @@ def _overlap(same: np.ndarray, both: np.ndarray) -> tuple[int, int]:
     return int(length.flat[k]), int(equal.flat[k])
 
 
-def _filter(seeds: DataFrame) -> np.ndarray:
-    """A bit for each seed modulo FILTER_BITS: at most 4 MB, whatever the benchmark's size."""
-    slot = F.pmod("seed", F.lit(FILTER_BITS))  # as for the unsigned value: FILTER_BITS is a power of two
-    rows = (seeds.select(F.floor(slot / 64).alias("word"), F.expr("shiftleft(1L, cast(pmod(seed, 64) as int))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with some words substituted or none.
 
@@ -125,7 +114,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     form = "seed long, {0} long, at long, around binary"
     items = benchmark.select("item_id", "text").where("text is not null").mapInArrow(
         _windows("item_id", None), form.format("item_id"))
-    wanted = _filter(items)
+    wanted = build_filter(items, "seed")
     ours = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", wanted), form.format("doc_id"))
     hits = ours.join(items.select("seed", "item_id", F.col("around").alias("item_around")), "seed")
     found = hits.select("doc_id", "item_id", "at", "around", "item_around").mapInArrow(

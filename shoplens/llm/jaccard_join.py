@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.components import connected_components
+from shoplens.llm.value_filter import build_filter, may_hold
 from shoplens.llm.words import Words, mix, runs, split_words
 from shoplens.session import enable_checkpoints
 
@@ -148,6 +149,15 @@ def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _only(wanted: np.ndarray):
+    """Rows whose doc_id may be wanted, so that the join does not shuffle every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted, batch["doc_id"].to_numpy(zero_copy_only=False))))
+
+    return run
+
+
 def _deal_by_leader(pairs: DataFrame) -> DataFrame:
     """Pairs (a leads b) in blocks that hold all pairs of b and mostly those of its family,
     so that a text is needed in one or two of them.  Large families are split."""
@@ -173,7 +183,9 @@ def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links among candidate pairs, block by block."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("homes"))
     one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("node", "one.*")
-    texts = docs.join(one, "doc_id").select("text", F.explode("homes").alias("home"))
+    one = one.checkpoint()
+    near = docs.mapInArrow(_only(build_filter(one, "doc_id")), docs.schema)
+    texts = near.join(one, "doc_id").select("text", F.explode("homes").alias("home"))
     return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
 
 

@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shoplens.llm.words import U64, split_words
+from shoplens.llm.value_filter import build_filter, may_hold
+from shoplens.llm.words import split_words
 from shoplens.session import enable_checkpoints
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -27,7 +28,6 @@ CONTEXT = 12
 #: Different contexts in which an entity and a term must meet before the estimate counts.
 MIN_CONTEXTS = 3
 GENERALISE, REMOVE = 0.5, 0.8
-FILTER_BITS = 1 << 24
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -123,8 +123,7 @@ def _term_counts(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch["text"], lower=True, punctuation=False):
-                slot = (words.hashes % U64(FILTER_BITS)).astype(np.int64)
-                near = (wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+                near = may_hold(wanted, words.hashes)
                 pairs = np.unique(np.stack([words.owner()[near], words.hashes[near].view(np.int64)], 1), axis=0)
                 terms, n = np.unique(pairs[:, 1], return_counts=True)
                 yield pa.record_batch({"term": terms, "n": n})
@@ -143,13 +142,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     seen = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     both = (near.select("entity", "term", "context").distinct().groupBy("entity", "term")
             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS).checkpoint())
-    slot = "pmod(term, {})"
-    filled = (both.select(F.expr(f"floor({slot.format(FILTER_BITS)} / 64)").alias("at"),
-                          F.expr(f"shiftleft(1L, cast({slot.format(64)} as int))").alias("bit"))
-              .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[filled["at"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
-    counts = (docs.select("text").mapInArrow(_term_counts(bits.view(np.uint8)), "term long, n long")
+    counts = (docs.select("text").mapInArrow(_term_counts(build_filter(both, "term")), "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n_term")))
     total = docs.count()
     share = F.log2(F.col("n_both") / F.col("n_entity") * total / F.col("n_term")) / F.greatest(
