@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 from shoplens.llm.components import connected_components
 from shoplens.llm.value_filter import build_filter, may_hold
 from shoplens.llm.words import Words, mix, runs, split_words
-from shoplens.session import enable_checkpoints
+from shoplens.session import enable_checkpoints, scratch_path
 
 SHINGLE = 5
 SKETCH = 1 << 16
@@ -149,6 +149,13 @@ def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _written(frame: DataFrame) -> DataFrame:
+    """The frame as a Parquet table in the shared folder: far smaller than a checkpoint of its rows."""
+    path = scratch_path(frame.sparkSession, "near-duplicates")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def _only(wanted: np.ndarray):
     """Rows whose doc_id may be wanted, so that the join does not shuffle every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +232,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = (postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                            F.min(F.struct(lot.alias("lot"), "node", "size")).alias("lead"))
              .where("low < high").select("token", F.col("lead.node").alias("leader"), F.col("lead.size").alias("leader_size")))
-    shared = postings.join(lists, "token").distinct().checkpoint()
+    shared = _written(postings.join(lists, "token").distinct())
     stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"),
                                                   F.col("leader_size").alias("size_a"), F.col("size").alias("size_b"))
     links = _verify(_deal_by_leader(_of_like_size(stars).select("a", "b").distinct()), docs, nodes).checkpoint()
