@@ -14,7 +14,7 @@ from shoplens.session import build_session
 
 JOB_MODULES = (history, audiences, messages, reports, streams)
 HELPERS = {"usable", "metric_events", "session_events", "scanned", "summaries", "features",
-           "arrival_events", "state_after", "labelled_logouts", "resume_audiences",
+           "arrival_events", "state_after", "resume_audiences",
            "route_events", "write_topic_files", "write_hourly", "upsert_hourly"}
 
 

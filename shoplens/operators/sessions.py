@@ -16,35 +16,33 @@ is rewritten as prefix sums and a segmented running minimum:
   (which empties the cart) or at the first event after a logout, so the
   segment id is ``session_no + lifetime_purchases``.
 
-These are computed in two levels.  Users above a row limit are cut into
-buckets of about that many rows (all other users are one bucket); running
-values are computed inside each ``(user, bucket)`` with window functions, and
-a summary of four numbers per bucket is prefix-summed over the user's buckets
-and joined back as an offset and a carried minimum.
+Window functions compute these per user.  Users above a row limit take a second
+path: their events are cut into buckets of about that many rows, running values
+are computed inside each ``(user, bucket)``, and a summary of four numbers per
+bucket is prefix-summed over the user's buckets and joined back as an offset and
+a carried minimum.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schema
 from shoplens.functions.columns import is_event
-from shoplens.session import enable_checkpoints
+from shoplens.session import enable_checkpoints, scratch_path
 
 # Order of a user's events.  Event-time order breaks ties on the landing
 # sequence; arrival order uses the landing sequence alone.
 EVENT_TIME_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
 
-# A user with more rows than this is split into buckets of about this many
-# rows (by time, or by landing sequence); everyone else is one bucket.
+# A user with more rows than this is split into buckets of about this many rows;
+# everyone else is sorted whole.
 DEFAULT_MAX_ROWS_PER_TASK = 1_000_000
 
-# Users above the row limit are at most (all rows / limit); their bucket
-# widths are broadcast when there are no more than this many of them.
-HEAVY_BROADCAST_ROWS = 2_000_000
-
 STATE_COLUMNS = ["views", "tech_views", "cart_adds", "open_cart", "max_purchase",
                  "lifetime_purchases"]
 
@@ -53,21 +51,20 @@ STATE_COLUMNS = ["views", "tech_views", "cart_adds", "open_cart", "max_purchase"
 _SEG_SCALE = 1 << 31
 
 
-def _order_key(order: tuple[str, ...]) -> Column:
-    return F.unix_micros("ts") if order[0] == "ts" else F.col("seq")
+def heavy_users(ev: DataFrame, max_rows: int) -> DataFrame:
+    """Users holding more than ``max_rows`` rows, with their row counts (at most
+    ``count(ev) / max_rows`` users), written once and read back from then on."""
+    path = scratch_path(ev.sparkSession, "heavy_users")
+    (ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+     .filter(F.col("n") > max_rows).write.parquet(path))
+    return ev.sparkSession.read.parquet(path)
 
 
-def heavy_user_widths(ev: DataFrame, order: tuple[str, ...], max_rows: int) -> DataFrame:
-    """Users holding more than ``max_rows`` rows, each with a bucket width (in
-    microseconds or sequence numbers) that gives buckets of about
-    ``max_rows`` rows.  At most ``count(ev) / max_rows`` rows."""
-    key = _order_key(order)
-    per_user = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                                        * F.lit(float(max_rows)) / F.col("_n")))
-    return (per_user.filter(F.col("_n") > max_rows)
-            .select("user_id", width.cast("long").alias("_width")))
+def split_by_rows(ev: DataFrame, order: tuple[str, ...], buckets: int) -> DataFrame:
+    """Number the events' buckets: ranges of ``(user, order)`` with near-equal row
+    counts, so neither bursts nor outlying times fill one bucket."""
+    return (ev.repartitionByRange(buckets, "user_id", *order)
+            .withColumn("bucket", F.spark_partition_id().cast("long")))
 
 
 def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
@@ -85,37 +82,44 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
     (purchases up to and including this event) and ``open_cart`` (cart after
     this event; a logout shows the value it closes with).
 
-    Users with more than ``max_rows_per_task`` rows are cut into buckets of
-    about that many rows, so no task sorts more than that for one user; the
-    events are shuffled once, by ``(user_id, bucket)``.  All ordered work
-    happens inside those partitions and the result is cut from its lineage
-    with a reliable checkpoint, so the small per-bucket summary and the final
-    join read it back instead of scanning and shuffling the input again.
+    A count of rows per user finds those above ``max_rows_per_task``.  All others
+    take one shuffle by user and one sort, and the result stays partitioned by
+    user, so that per-session aggregates need no further shuffle.
     """
-    spark = ev.sparkSession
-    heavy = heavy_user_widths(ev, order, max_rows_per_task)
-    if heavy.count() <= HEAVY_BROADCAST_ROWS:
-        heavy = F.broadcast(heavy)
-    bucketed = (ev.join(heavy, "user_id", "left")
-                .withColumn("bucket", F.coalesce(
-                    F.floor(_order_key(order) / F.col("_width")), F.lit(0)).cast("long"))
-                .drop("_width"))
-    local = Window.partitionBy("user_id", "bucket").orderBy(*order)
+    heavy = heavy_users(ev, max_rows_per_task)
+    heavy_rows = heavy.agg(F.sum("n")).first()[0]
+    if not heavy_rows:
+        return _scan_whole_users(ev, order, initial_state)
+    usual = _scan_whole_users(ev.join(heavy, "user_id", "left_anti"), order, initial_state)
+    split = split_by_rows(ev.join(heavy, "user_id", "left_semi"), order,
+                          math.ceil(heavy_rows / max_rows_per_task))
+    return usual.unionByName(_scan_split_users(split, order, initial_state))
+
+
+def _carried_state(initial_state: DataFrame) -> DataFrame:
+    """Lifetime purchases continue from the saved count; the first segment
+    continues from the saved cart, as if min(e) were -cart."""
+    return initial_state.select(
+        "user_id", F.col("lifetime_purchases").alias("_init_purchases"),
+        (-F.col("open_cart")).cast("long").alias("_init_min"))
+
+
+def _running_values(ev: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
+    """Running counts and the segmented minimum within each group of ``keys``, as
+    if the group started the history; replays are dropped."""
+    local = Window.partitionBy(*keys).orderBy(*order)
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Copies of one landed row are adjacent in this order; keep the first.
-    dedup = (bucketed
-             .withColumn("_prev_seq", F.lag("seq").over(local))
+    dedup = (ev.withColumn("_prev_seq", F.lag("seq").over(local))
              .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
              .drop("_prev_seq"))
-
     flagged = (dedup
                .withColumn("_logout", is_event(schema.LOGOUT).cast("long"))
                .withColumn("_purchase", is_event(schema.PURCHASE).cast("long"))
                .withColumn("_d", F.when(is_event(schema.ADD_CART), F.lit(1))
                            .when(is_event(schema.REMOVE_CART), F.lit(-1))
                            .otherwise(F.lit(0)).cast("long")))
-    # Running values inside the bucket, as if the bucket started the history.
     loc = (flagged
            .withColumn("_l_logouts", F.sum("_logout").over(running) - F.col("_logout"))
            .withColumn("_l_purchases", F.sum("_purchase").over(running))
@@ -123,10 +127,42 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
     loc = (loc.withColumn("_l_seg", F.col("_l_logouts") + F.col("_l_purchases"))
            .withColumn("_code", F.col("_l_s") - F.greatest(F.col("_d"), F.lit(0))
                        - F.col("_l_seg") * F.lit(_SEG_SCALE)))
-    loc = loc.withColumn("_l_min", F.min("_code").over(running)
-                         + F.col("_l_seg") * F.lit(_SEG_SCALE))
-    enable_checkpoints(spark)
-    loc = loc.checkpoint(eager=True)
+    return loc.withColumn("_l_min", F.min("_code").over(running)
+                          + F.col("_l_seg") * F.lit(_SEG_SCALE))
+
+
+def _with_offsets(loc: DataFrame) -> DataFrame:
+    """Final state of each event from its running values, the totals before its
+    group (``_o_*``) and the cart minimum carried into it (``_carry``)."""
+    local_min = F.col("_o_s") + F.col("_l_min")
+    carried = F.when(F.col("_l_seg") == 0, F.col("_carry"))
+    state = (loc.withColumn("session_no", F.col("_o_logouts") + F.col("_l_logouts"))
+             .withColumn("lifetime_purchases", F.col("_o_purchases") + F.col("_l_purchases"))
+             .withColumn("open_cart", F.col("_o_s") + F.col("_l_s")
+                         - F.least(local_min, F.coalesce(carried, local_min))))
+    return state.drop(*[c for c in state.columns if c.startswith("_") or c == "bucket"])
+
+
+def _scan_whole_users(ev: DataFrame, order: tuple[str, ...],
+                      initial_state: DataFrame | None) -> DataFrame:
+    loc = _running_values(ev, ["user_id"], order)
+    purchases, carry = F.lit(0), F.lit(None)
+    if initial_state is not None:
+        loc = loc.join(_carried_state(initial_state), "user_id", "left")
+        purchases, carry = F.coalesce("_init_purchases", F.lit(0)), F.col("_init_min")
+    zero = F.lit(0).cast("long")
+    return _with_offsets(loc.withColumns({
+        "_o_logouts": zero, "_o_purchases": purchases.cast("long"), "_o_s": zero,
+        "_carry": carry.cast("long")}))
+
+
+def _scan_split_users(ev: DataFrame, order: tuple[str, ...],
+                      initial_state: DataFrame | None) -> DataFrame:
+    """The scan of events numbered by ``bucket``.  Their running values are cut from
+    their lineage with a reliable checkpoint: the bucket summary and the final join
+    must see the same buckets."""
+    enable_checkpoints(ev.sparkSession)
+    loc = _running_values(ev, ["user_id", "bucket"], order).checkpoint()
 
     # One summary row per (user, bucket): totals and the tail segment.
     per_bucket = loc.groupBy("user_id", "bucket").agg(
@@ -145,12 +181,7 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
                   .withColumn("_o_s", F.coalesce(F.sum("_b_s").over(earlier), F.lit(0))))
     carry_in = F.lit(None).cast("long")
     if initial_state is not None:
-        # Lifetime purchases continue from the saved count; the first segment
-        # continues from the saved cart, as if min(e) were -cart.
-        init = initial_state.select(
-            "user_id", F.col("lifetime_purchases").alias("_init_purchases"),
-            (-F.col("open_cart")).cast("long").alias("_init_min"))
-        per_bucket = (per_bucket.join(init, "user_id", "left")
+        per_bucket = (per_bucket.join(_carried_state(initial_state), "user_id", "left")
                       .withColumn("_o_purchases", F.col("_o_purchases")
                                   + F.coalesce(F.col("_init_purchases"), F.lit(0))))
         carry_in = F.col("_init_min")
@@ -180,16 +211,7 @@ def scan_user_events(ev: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER,
         .when(prev_g == F.col("_g0"), prev_min))
     per_bucket = per_bucket.select("user_id", "bucket", "_o_logouts", "_o_purchases", "_o_s",
                                    "_carry")
-
-    local_min = F.col("_o_s") + F.col("_l_min")
-    carried = F.when(F.col("_l_seg") == 0, F.col("_carry"))
-    state = (loc.join(per_bucket, ["user_id", "bucket"])
-             .withColumn("session_no", F.col("_o_logouts") + F.col("_l_logouts"))
-             .withColumn("lifetime_purchases", F.col("_o_purchases") + F.col("_l_purchases"))
-             .withColumn("open_cart", F.col("_o_s") + F.col("_l_s")
-                         - F.least(local_min, F.coalesce(carried, local_min))))
-    internal = [c for c in state.columns if c.startswith("_") or c == "bucket"]
-    return state.drop(*internal)
+    return _with_offsets(loc.join(per_bucket, ["user_id", "bucket"]))
 
 
 def session_summaries(scanned: DataFrame, initial_state: DataFrame | None = None,
@@ -197,8 +219,8 @@ def session_summaries(scanned: DataFrame, initial_state: DataFrame | None = None
                       tech_category: str = schema.TECH_CATEGORY) -> DataFrame:
     """One row per ``(user_id, session_no)`` holding an event, with the
     session's view, tech-view and cart-add counts, its highest purchase and a
-    ``closed`` flag.  All aggregates are numeric, so the aggregation is a
-    hash aggregation with map-side partial results."""
+    ``closed`` flag.  ``last`` holds its logout or, in an open session, the event
+    that landed last."""
     browse = F.coalesce(F.col("event").isin(*view_events), F.lit(False))
     tech = browse & F.coalesce(F.col("category") == F.lit(tech_category), F.lit(False))
     out = (scanned.groupBy("user_id", "session_no").agg(
@@ -209,7 +231,9 @@ def session_summaries(scanned: DataFrame, initial_state: DataFrame | None = None
         F.count_if(is_event(schema.LOGOUT)).alias("_logouts"),
         F.count_if(is_event(schema.PURCHASE)).alias("purchases"),
         F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts")))
+        F.max("ts").alias("last_ts"),
+        F.max(F.struct(is_event(schema.LOGOUT).alias("logout"), "seq", "ts", "event_time",
+                       "agent_type", "open_cart", "lifetime_purchases")).alias("last")))
     max_purchase = F.greatest(F.coalesce(F.col("_max_price"), F.lit(0.0)), F.lit(0.0))
     if initial_state is not None:
         init = initial_state.select(
@@ -226,15 +250,12 @@ def session_summaries(scanned: DataFrame, initial_state: DataFrame | None = None
             .drop(*[c for c in out.columns if c.startswith("_")]))
 
 
-def session_features(scanned: DataFrame, summaries: DataFrame) -> DataFrame:
+def session_features(summaries: DataFrame) -> DataFrame:
     """The classifier's inputs for each closed session, as of its logout."""
-    logouts = (scanned.filter(is_event(schema.LOGOUT))
-               .select("seq", "user_id", "session_no", "ts", "event_time", "agent_type",
-                       "open_cart", "lifetime_purchases"))
-    return (logouts.join(summaries.filter(F.col("closed")), ["user_id", "session_no"])
-            .select("seq", "user_id", "session_no", "ts", "event_time", "agent_type",
-                    "views", "tech_views", "cart_adds", "open_cart", "max_purchase",
-                    "lifetime_purchases"))
+    return (summaries.filter(F.col("closed"))
+            .select("last.seq", "user_id", "session_no", "last.ts", "last.event_time",
+                    "last.agent_type", "views", "tech_views", "cart_adds", "last.open_cart",
+                    "max_purchase", "last.lifetime_purchases"))
 
 
 def sessionize(scanned: DataFrame) -> DataFrame:
@@ -261,26 +282,24 @@ def session_max_purchase(summaries: DataFrame) -> DataFrame:
     return summaries.select("user_id", "session_no", "max_purchase")
 
 
-def user_state(scanned: DataFrame, summaries: DataFrame) -> DataFrame:
+def user_state(summaries: DataFrame) -> DataFrame:
     """Each user's classifier state after their last event: the current
-    (unclosed) session's counts, the cart after the last event (zero right
-    after a logout), lifetime purchases and the last event's agent type.
-    ``scanned`` must come from an arrival-order scan."""
-    last = scanned.groupBy("user_id").agg(
-        F.max_by(F.struct("event", "open_cart", "agent_type"), F.col("seq")).alias("_last"),
-        F.max("lifetime_purchases").alias("lifetime_purchases"))
-    current = (summaries.filter(~F.col("closed"))
-               .select("user_id", "views", "tech_views", "cart_adds", "max_purchase"))
-    ended = F.coalesce(F.col("_last.event") == F.lit(schema.LOGOUT), F.lit(False))
-    return (last.join(current, "user_id", "left")
-            .select("user_id",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("views", "tech_views", "cart_adds")],
-                    F.when(ended, F.lit(0)).otherwise(F.col("_last.open_cart"))
-                    .cast("long").alias("open_cart"),
-                    F.coalesce(F.col("max_purchase"), F.lit(0.0)).alias("max_purchase"),
-                    F.col("lifetime_purchases").cast("long").alias("lifetime_purchases"),
-                    F.col("_last.agent_type").alias("agent_type")))
+    (unclosed) session's counts and cart (zero right after a logout), lifetime
+    purchases and the last event's agent type.  ``summaries`` must come from an
+    arrival-order scan."""
+    latest = summaries.groupBy("user_id").agg(F.max_by(F.struct(
+        "closed", "views", "tech_views", "cart_adds", "max_purchase", "last"),
+        "session_no").alias("s"))
+
+    def unless_closed(name: str, zero: Column) -> Column:
+        return F.when(F.col("s.closed"), zero).otherwise(F.col(f"s.{name}"))
+
+    none = F.lit(0).cast("long")
+    return latest.select(
+        "user_id", *[unless_closed(c, none).alias(c) for c in ("views", "tech_views", "cart_adds")],
+        unless_closed("last.open_cart", none).alias("open_cart"),
+        unless_closed("max_purchase", F.lit(0.0)).alias("max_purchase"),
+        "s.last.lifetime_purchases", "s.last.agent_type")
 
 
 def session_funnel(summaries: DataFrame, seconds: int = 3600) -> DataFrame:

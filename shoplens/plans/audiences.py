@@ -9,7 +9,7 @@ from shoplens.operators import audiences, sessions
 from shoplens.sources.tables import read_shop_events
 
 # Columns the session scan and its consumers read; anything else stays out of
-# the shuffle and the checkpoint.
+# the shuffle.
 SCAN_COLS = ["seq", "user_id", "ts", "event", "category", "price", "event_time",
              "agent_type"]
 
@@ -34,8 +34,7 @@ def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier inputs for each closed session, as of its logout."""
-    scan = scanned(spark, data_dir)
-    return sessions.session_features(scan, sessions.session_summaries(scan))
+    return sessions.session_features(summaries(spark, data_dir))
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from shoplens.operators import alerts, events, metrics
 from shoplens.sources.tables import read_shop_events
 
 EVENT_COLS = events.EVENT_COLUMNS
-# Columns the window metrics read.
-METRIC_COLS = ["seq", "ts", "user_id", "event", "product", "city"]
+# Columns that counts of events and shoppers read, and those of the full metrics.
+COUNT_COLS = ["seq", "ts", "user_id", "event"]
+METRIC_COLS = [*COUNT_COLS, "product", "city"]
 
 
 def usable(spark: SparkSession, data_dir: str, columns: list[str] | None = None
@@ -60,13 +61,13 @@ def checkout_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def daypart_events(spark: SparkSession, data_dir: str, start: int = 22,
                    end: int = 5) -> DataFrame:
     """Events whose UTC hour lies in a daypart that may wrap past midnight."""
-    return (events.daypart_events(usable(spark, data_dir), start, end)
+    return (events.daypart_events(usable(spark, data_dir, COUNT_COLS), start, end)
             .select("seq", "user_id", "ts", "event", "hour"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with its UTC date, hour, ISO day of week and weekend flag."""
-    return (events.calendar_features(usable(spark, data_dir))
+    return (events.calendar_features(usable(spark, data_dir, COUNT_COLS))
             .select("seq", "user_id", "ts", "event", "event_date", "hour", "day_of_week",
                     "is_weekend"))
 
@@ -81,22 +82,22 @@ def event_debug_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events per hourly window, unknown event names included."""
-    return metrics.event_totals(metric_events(spark, data_dir))
+    return metrics.event_totals(usable(spark, data_dir, COUNT_COLS))
 
 
 def event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per second per hourly window, rounded to two places."""
-    return metrics.event_rate(metric_events(spark, data_dir))
+    return metrics.event_rate(usable(spark, data_dir, COUNT_COLS))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct shoppers per hourly window."""
-    return metrics.active_users(metric_events(spark, data_dir))
+    return metrics.active_users(usable(spark, data_dir, COUNT_COLS))
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per exact event name per hourly window."""
-    return metrics.events_by_type(metric_events(spark, data_dir))
+    return metrics.events_by_type(usable(spark, data_dir, COUNT_COLS))
 
 
 def views_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +117,12 @@ def purchases_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases over cart adds per hourly window, as a percentage."""
-    return metrics.conversion_rate(metric_events(spark, data_dir))
+    return metrics.conversion_rate(usable(spark, data_dir, COUNT_COLS))
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat hourly traffic, shoppers, checkout counts and conversion."""
-    return metrics.hourly_metrics(metric_events(spark, data_dir))
+    return metrics.hourly_metrics(usable(spark, data_dir, COUNT_COLS))
 
 
 def window_metrics(spark: SparkSession, data_dir: str, seconds: int = 15) -> DataFrame:

@@ -18,9 +18,6 @@ UTC = dt.timezone.utc
 HIGH_INTENT_AS_OF = dt.datetime(2026, 3, 29, tzinfo=UTC)
 RESUME_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=UTC)
 
-# Hours touched by late arrivals are broadcast up to this many (over a century).
-TOUCHED_BROADCAST_ROWS = 1_000_000
-
 
 def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics with the change from the previous hour."""
@@ -29,32 +26,32 @@ def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, shoppers and conversion per campaign against the baseline."""
-    return reports.compare_campaigns(history.usable(spark, data_dir),
+    return reports.compare_campaigns(history.usable(spark, data_dir, history.COUNT_COLS),
                                      read_campaign_calendar(spark, data_dir))
 
 
 def campaign_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's share of purchases per campaign against the baseline."""
-    return reports.campaign_product_lift(history.usable(spark, data_dir),
+    return reports.campaign_product_lift(history.usable(spark, data_dir, [*history.COUNT_COLS, "product"]),
                                          read_campaign_calendar(spark, data_dir))
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of whole-history totals, top purchased products and city shares."""
-    return reports.period_summary(history.usable(spark, data_dir))
+    return reports.period_summary(history.metric_events(spark, data_dir))
 
 
 def high_intent_users(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime = HIGH_INTENT_AS_OF, minutes: int = 360
                       ) -> DataFrame:
     """Shoppers who added to cart and did not buy in the minutes before as_of."""
-    return reports.high_intent_users(history.usable(spark, data_dir), as_of, minutes)
+    return reports.high_intent_users(history.usable(spark, data_dir, history.COUNT_COLS), as_of, minutes)
 
 
 def frequent_in_window(spark: SparkSession, data_dir: str, min_purchases: int = 3
                        ) -> DataFrame:
     """Shoppers with at least min_purchases purchases within one UTC day."""
-    return reports.frequent_in_window(history.usable(spark, data_dir), min_purchases)
+    return reports.frequent_in_window(history.usable(spark, data_dir, history.COUNT_COLS), min_purchases)
 
 
 def open_sessions_at_risk(spark: SparkSession, data_dir: str, min_views: int = 5
@@ -89,8 +86,7 @@ def state_after(ev: DataFrame, initial_state: DataFrame | None = None) -> DataFr
     """Each user's classifier state after applying ev in arrival order."""
     scan = sessions.scan_user_events(ev, order=sessions.ARRIVAL_ORDER,
                                      initial_state=initial_state)
-    summ = sessions.session_summaries(scan, initial_state=initial_state)
-    return sessions.user_state(scan, summ)
+    return sessions.user_state(sessions.session_summaries(scan, initial_state=initial_state))
 
 
 def user_state_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = None
@@ -102,12 +98,6 @@ def user_state_snapshot(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
-def labelled_logouts(scan: DataFrame, summ: DataFrame) -> DataFrame:
-    """Labelled closed sessions in the streaming classifier's columns."""
-    feats = sessions.session_features(scan, summ)
-    return audiences.classify_audiences(feats)
-
-
 def resume_audiences(spark: SparkSession, new_events: DataFrame, state_path: str,
                      new_state_path: str) -> DataFrame:
     """Label the logouts among ``new_events`` starting from the saved state at
@@ -117,22 +107,25 @@ def resume_audiences(spark: SparkSession, new_events: DataFrame, state_path: str
     scan = sessions.scan_user_events(new_events, order=sessions.ARRIVAL_ORDER,
                                      initial_state=saved)
     summ = sessions.session_summaries(scan, initial_state=saved)
-    updated = sessions.user_state(scan, summ)
+    updated = sessions.user_state(summ)
     kept = saved.join(updated.select("user_id"), "user_id", "left_anti")
     kept.unionByName(updated).write.mode("overwrite").parquet(new_state_path)
-    return labelled_logouts(scan, summ)
+    return audiences.classify_audiences(sessions.session_features(summ))
 
 
 def incremental_audiences(spark: SparkSession, data_dir: str,
-                          cutoff: dt.datetime = RESUME_CUTOFF) -> DataFrame:
+                          cutoff: dt.datetime = RESUME_CUTOFF,
+                          new_state_path: str | None = None) -> DataFrame:
     """Resume audience classification at ``cutoff``: the state saved from
-    events that arrived before it, then the events that arrived after."""
+    events that arrived before it, then the events that arrived after.  The merged
+    state goes to ``new_state_path``, from which ``resume_audiences`` can go on."""
     ev = arrival_events(spark, data_dir)
     state_path = scratch_path(spark, "user_state")
     state_after(ev.filter(F.col("arrival_ts") < F.lit(cutoff)).drop("arrival_ts")) \
-        .write.mode("overwrite").parquet(state_path)
+        .write.parquet(state_path)
     later = ev.filter(F.col("arrival_ts") >= F.lit(cutoff)).drop("arrival_ts")
-    return resume_audiences(spark, later, state_path, scratch_path(spark, "user_state"))
+    return resume_audiences(spark, later, state_path,
+                            new_state_path or scratch_path(spark, "user_state"))
 
 
 def _hour_key(c: str = "window_start"):
@@ -155,15 +148,15 @@ def write_hourly(m: DataFrame, path: str, replace_hours: bool = True) -> None:
 def upsert_hourly(history_events: DataFrame, new_events: DataFrame, path: str) -> None:
     """Recompute the hours that ``new_events`` touch from all events of those
     hours and rewrite just those partitions of the table at ``path``."""
-    touched = (new_events.select(metrics.window_start_of("ts", 3600).alias("window_start"))
-               .distinct())
-    # Touched hours are at most the hours the history spans: broadcast them
-    # when that count is small, as it is for any realistic history.
-    hours = F.broadcast(touched) if touched.count() <= TOUCHED_BROADCAST_ROWS else touched
-    all_events = history_events.unionByName(new_events)
-    in_touched = (all_events
-                  .withColumn("window_start", metrics.window_start_of("ts", 3600))
-                  .join(hours, "window_start", "left_semi").drop("window_start"))
+    hour = metrics.window_start_of("ts", 3600)
+    touched = new_events.select(hour.alias("window_start")).distinct()
+    first, last = new_events.agg(F.min(hour), F.max(hour)).first()
+    if first is None:
+        return
+    near = history_events.filter((F.col("ts") >= F.lit(first))
+                                 & (F.col("ts") < F.lit(last + dt.timedelta(hours=1))))
+    in_touched = (near.unionByName(new_events).withColumn("window_start", hour)
+                  .join(touched, "window_start", "left_semi").drop("window_start"))
     write_hourly(metrics.hourly_metrics(in_touched), path)
 
 
@@ -172,8 +165,8 @@ def upsert_hourly_metrics(spark: SparkSession, data_dir: str,
     """Build the hourly table from arrivals before ``cutoff``, then merge the
     later arrivals into it by hour; returns the table after the merge."""
     raw = read_shop_events(spark, data_dir)
-    early = history.events.usable_events(raw.filter(F.col("arrival_ts") < F.lit(cutoff)))
-    late = history.events.usable_events(raw.filter(F.col("arrival_ts") >= F.lit(cutoff)))
+    early = history.events.usable_events(raw.filter(F.col("arrival_ts") < F.lit(cutoff)), history.COUNT_COLS)
+    late = history.events.usable_events(raw.filter(F.col("arrival_ts") >= F.lit(cutoff)), history.COUNT_COLS)
     path = scratch_path(spark, "hourly_metrics")
     write_hourly(metrics.hourly_metrics(early), path, replace_hours=False)
     upsert_hourly(early, late, path)

@@ -1,6 +1,5 @@
 """Physical-plan checks: batch jobs stay in the JVM, filters and column
-pruning reach the Parquet scan, and the session scan does not reshuffle the
-events it checkpointed."""
+pruning reach the Parquet scan, and each history is read and shuffled once."""
 
 import re
 
@@ -39,22 +38,26 @@ def test_hourly_metrics_reads_only_needed_columns(spark, tiny_dir):
     text = plan_text(history.hourly_metrics(spark, tiny_dir))
     read = re.search(r"FileScan parquet \[([^\]]*)\]", text).group(1)
     names = {f.split("#")[0] for f in read.split(",")}
-    assert names <= {"seq", "ts", "user_id", "event", "product", "city"}
-
-
-def test_session_scan_reads_checkpoint_without_reshuffling(spark, small_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        text = plan_text(audiences.cart_balance(spark, small_dir))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The checkpointed events keep their (user_id, bucket) partitioning: no
-    # exchange sits between their scan and the join with the bucket summary.
-    lines = text.splitlines()
-    scans = [i for i, line in enumerate(lines) if "Scan ExistingRDD" in line]
-    assert scans
-    for i in scans:
-        parent = lines[i - 1]
-        assert "Exchange" not in parent
+    assert names == {"seq", "ts", "user_id", "event"}
+
+
+@pytest.mark.parametrize("job, columns", [
+    (audiences.classify_audiences,
+     {"seq", "user_id", "ts", "event", "category", "price", "event_time", "agent_type"}),
+    (audiences.session_cart_adds, {"seq", "user_id", "ts", "event"}),
+], ids=["classify_audiences", "session_cart_adds"])
+def test_session_jobs_read_and_shuffle_events_once(spark, small_dir, job, columns):
+    text = plan_text(job(spark, small_dir))
+    final = text.split("== Initial Plan ==")[0]
+    reads = re.findall(r"FileScan parquet \[([^\]]*)\]", final)
+    assert len(reads) == 1 and "ExistingRDD" not in final
+    assert {c.split("#")[0] for c in reads[0].split(",")} == columns
+    assert len(re.findall(r"Exchange hashpartitioning", final)) == 1
+
+
+@pytest.mark.parametrize("job", [reports.metric_trends, reports.compare_campaigns],
+                         ids=["metric_trends", "compare_campaigns"])
+def test_reports_read_events_once_with_four_columns(spark, tiny_dir, job):
+    reads = [{c.split("#")[0] for c in r.split(",")} for r in re.findall(
+        r"FileScan parquet \[([^\]]*)\]", plan_text(job(spark, tiny_dir)))]
+    assert [r for r in reads if "seq" in r] == [{"seq", "ts", "user_id", "event"}]

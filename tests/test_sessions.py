@@ -49,7 +49,7 @@ def features_of(spark, rows, **scan_args):
     scan = sessions.scan_user_events(
         E.frame(spark, rows).select("seq", "user_id", "ts", "event", "product", "category",
                                     "price", "event_time", "agent_type"), **scan_args)
-    return scan, sessions.session_features(scan, sessions.session_summaries(scan))
+    return scan, sessions.session_features(sessions.session_summaries(scan))
 
 
 def test_classifier_cases(spark):
@@ -151,7 +151,7 @@ def test_scan_resumes_from_saved_state(spark):
                                               "category", "price", "event_time", "agent_type")
     scan = sessions.scan_user_events(later, order=sessions.ARRIVAL_ORDER, max_rows_per_task=9,
                                      initial_state=saved)
-    feats = sessions.session_features(scan, sessions.session_summaries(scan, initial_state=saved))
+    feats = sessions.session_features(sessions.session_summaries(scan, initial_state=saved))
     _, all_logouts, _ = fold(evs)
     expected = {f["seq"]: labels(f) for f in all_logouts if f["seq"] > cut}
     got = {r.seq: list(r.labels) for r in feats.withColumn(
@@ -191,17 +191,33 @@ def test_split_heavy_users_on_real_history(spark, small_dir):
     from tests.compare import assert_same_rows
     scan = sessions.scan_user_events(session_events(spark, small_dir), max_rows_per_task=500)
     assert_same_rows(sessions.cart_balance(scan), CART_BALANCE_SQL, small_dir)
-    feats = sessions.session_features(scan, sessions.session_summaries(scan))
+    feats = sessions.session_features(sessions.session_summaries(scan))
     assert_same_rows(audiences.classify_audiences(feats), CLASSIFY_AUDIENCES_SQL, small_dir)
 
 
+def test_buckets_stay_even_with_an_outlying_time(spark, small_dir):
+    """One event far in the future must not put a busy shopper's history into one bucket."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans.audiences import session_events
+    ev = session_events(spark, small_dir)
+    busiest = ev.groupBy("user_id").count().orderBy(F.desc("count")).first()
+    own = ev.filter(F.col("user_id") == busiest["user_id"])
+    late = own.limit(1).withColumn("ts", F.lit(dt.datetime(2099, 1, 1)))
+    limit = 500
+    split = sessions.split_by_rows(own.union(late), ("ts", "seq"), -(-busiest["count"] // limit))
+    assert split.groupBy("bucket").count().agg(F.max("count")).first()[0] < 2 * limit
+
+
 def test_split_heavy_users_in_arrival_order(spark, small_dir):
     from shoplens.plans.reports import arrival_events
     from shoplens.plans.reports_sql import USER_STATE_SNAPSHOT_SQL
     from tests.compare import assert_same_rows
     ev = arrival_events(spark, small_dir).drop("arrival_ts")
     scan = sessions.scan_user_events(ev, order=sessions.ARRIVAL_ORDER, max_rows_per_task=300)
-    state = sessions.user_state(scan, sessions.session_summaries(scan))
+    state = sessions.user_state(sessions.session_summaries(scan))
     assert_same_rows(state, USER_STATE_SNAPSHOT_SQL, small_dir)
 
 

@@ -107,7 +107,7 @@ def test_audience_console_matches_batch_scan(spark, tiny_dir):
                                                "category", "price", "event_time",
                                                "agent_type"))
     aud = audiences.classify_audiences(
-        sessions.session_features(scan, sessions.session_summaries(scan)))
+        sessions.session_features(sessions.session_summaries(scan)))
     expect = sorted(
         (r.user_id, "[AUDIENCIA DETECTADA] Usuario %-10s (%-20s) -> %s" % (
             r.user_id, "null" if r.agent_type is None else r.agent_type, r.audiencias))
