@@ -24,11 +24,6 @@ def round_half_up(c: Column | str, places: int) -> Column:
             / F.lit(scale))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, null when ``den`` is zero or null."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def percent(num: Column, den: Column, places: int = 1) -> Column:
     """``(100.0 * num) / den`` in doubles, rounded half up; 0.0 when ``den``
     is zero.  The multiplication comes first: 100 * 46 / 160 is exactly

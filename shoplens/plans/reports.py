@@ -94,7 +94,7 @@ def user_state_snapshot(spark: SparkSession, data_dir: str, out_path: str | None
     """Per-shopper classifier state after every event in arrival order, written
     as the state table that audience classification resumes from."""
     out_path = out_path or scratch_path(spark, "user_state")
-    state_after(arrival_events(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    state_after(arrival_events(spark, data_dir)).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -109,7 +109,7 @@ def resume_audiences(spark: SparkSession, new_events: DataFrame, state_path: str
     summ = sessions.session_summaries(scan, initial_state=saved)
     updated = sessions.user_state(summ)
     kept = saved.join(updated.select("user_id"), "user_id", "left_anti")
-    kept.unionByName(updated).write.mode("overwrite").parquet(new_state_path)
+    kept.unionByName(updated).write.parquet(new_state_path)
     return audiences.classify_audiences(sessions.session_features(summ))
 
 

@@ -49,13 +49,6 @@ WIRE_FIELDS = (
     "user_id", "company", "agent_id", "agent_type",
 )
 
-# Keys of a wire metrics record, in the order they are written.
-METRICS_KEYS = (
-    "timestamp", "eventosTotales", "eventosPorSegundo", "usuariosActivos",
-    "eventosPorTipo", "conversion", "topProductosVistos",
-    "topProductosComprados", "comprasPorCiudad",
-)
-
 # Typed event history (one row per landed input message).
 SHOP_EVENTS = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -88,10 +81,3 @@ CAMPAIGN_CALENDAR = T.StructType([
     T.StructField("starts_at", T.TimestampType()),
     T.StructField("ends_at", T.TimestampType()),
 ])
-
-RANKED_COUNTS = T.ArrayType(T.StructType([
-    T.StructField("product", T.StringType()),
-    T.StructField("n", T.LongType()),
-]))
-
-COUNT_MAP = T.MapType(T.StringType(), T.LongType())
