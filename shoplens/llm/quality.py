@@ -200,5 +200,5 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     found = text_statistics(docs).withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words")).checkpoint()
     known = found.where("not base_failed").join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select(*FEATURES, "quality").toPandas()
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select(*FEATURES, "quality").coalesce(1).toPandas()
     return found.withColumn("kept", ~F.col("base_failed") & keep_expression(learn_rules(sample)))

@@ -84,7 +84,7 @@ def fit_roles(labelled: list[tuple[str, list[str], list[bool]]]) -> RoleModel:
 def learn_roles(labelled: DataFrame) -> RoleModel:
     """A model from `labelled`: transcript_id, text, roles and opens (arrays, one entry for each line)."""
     rows = (labelled.where("text is not null and size(roles) > 0").orderBy(F.xxhash64("transcript_id"), "transcript_id")
-            .limit(MAX_LABELLED).select("text", "roles", "opens").collect())
+            .limit(MAX_LABELLED).select("text", "roles", "opens").coalesce(1).collect())
     return fit_roles([tuple(r) for r in rows])
 
 
