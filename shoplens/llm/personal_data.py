@@ -25,8 +25,9 @@ from shoplens.session import enable_checkpoints
 KINDS = ["email", "ip", "card", "phone"]
 #: Words on either side of an entity whose co-occurrence with it is counted.
 CONTEXT = 12
-#: Different contexts in which an entity and a term must meet before the estimate counts.
-MIN_CONTEXTS = 3
+#: Texts that each term is taken to occur in besides those counted, with the entity at its
+#: average rate: estimates from few texts are drawn towards no disclosure.
+UNSEEN = 5
 GENERALISE, REMOVE = 0.5, 0.8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -124,31 +125,39 @@ def _term_counts(wanted: np.ndarray):
         for batch in batches:
             for words in split_words(batch["text"], lower=True, punctuation=False):
                 near = may_hold(wanted, words.hashes)
-                pairs = np.unique(np.stack([words.owner()[near], words.hashes[near].view(np.int64)], 1), axis=0)
-                terms, n = np.unique(pairs[:, 1], return_counts=True)
-                yield pa.record_batch({"term": terms, "n": n})
+                terms, which = np.unique(words.hashes[near].view(np.int64), return_inverse=True)
+                pairs = np.unique(words.owner()[near] * len(terms) + which)
+                yield pa.record_batch({"term": terms, "n": np.bincount(pairs % max(1, len(terms)), minlength=len(terms))})
 
     return run
 
 
-def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Occurrences of terms that disclose an entity near them: doc_id, start, end, action.
+def estimate_disclosure(near: DataFrame, docs: DataFrame) -> DataFrame:
+    """entity, term and share: how much of the entity's information the term gives.
 
     Contexts with the same words count once, so copies do not make a term look telling.
+    Few meetings may be chance or near copies, so a term may stand elsewhere in at most as
+    many texts as the square of the number of contexts that it shares with the entity.
     """
-    enable_checkpoints(docs.sparkSession)
-    near = docs.select("doc_id", "text").mapInArrow(
-        _contexts, "doc_id long, entity long, context long, term long, start long, end long").checkpoint()
-    seen = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    both = (near.select("entity", "term", "context").distinct().groupBy("entity", "term")
-            .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS).checkpoint())
+    seen = near.groupBy("entity").agg(F.countDistinct("context").alias("n_entity"))
+    both = near.groupBy("entity", "term").agg(
+        F.countDistinct("context").alias("n_both"), F.countDistinct("doc_id").alias("n_texts")).checkpoint()
     counts = (docs.select("text").mapInArrow(_term_counts(build_filter(both, "term")), "term long, n long")
               .groupBy("term").agg(F.sum("n").alias("n_term")))
     total = docs.count()
-    share = F.log2(F.col("n_both") / F.col("n_entity") * total / F.col("n_term")) / F.greatest(
-        F.log2(total / F.col("n_entity")), F.lit(1e-9))
-    telling = (both.join(seen, "entity").join(counts, "term").withColumn("share", share)
-               .where(F.col("share") >= GENERALISE).select("entity", "term", "share"))
+    rate = F.col("n_entity") / total
+    given = (F.col("n_both") + UNSEEN * rate) / (F.col("n_both") + F.col("n_elsewhere") + UNSEEN)
+    return (both.join(seen, "entity").join(counts, "term").withColumn("n_elsewhere", F.col("n_term") - F.col("n_texts"))
+            .where("n_elsewhere <= n_both * n_both")
+            .select("entity", "term", (F.log2(given / rate) / F.greatest(-F.log2(rate), F.lit(1e-9))).alias("share")))
+
+
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Occurrences of terms that disclose an entity near them: doc_id, start, end, action."""
+    enable_checkpoints(docs.sparkSession)
+    near = docs.select("doc_id", "text").mapInArrow(
+        _contexts, "doc_id long, entity long, context long, term long, start long, end long").checkpoint()
+    telling = estimate_disclosure(near, docs).where(F.col("share") >= GENERALISE)
     return (near.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("share").alias("share"))
             .select("doc_id", "start", "end", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("action")))
 

@@ -99,6 +99,17 @@ def test_personal_data(spark):
     assert personal_data.sanitise(documents(spark, [])).count() == 0
 
 
+def test_terms_that_meet_an_entity_once_or_twice(spark):
+    # Made-up names and addresses.
+    rows = [(i, f"an ordinary text {i % 50} speaks of harvest{i % 9} and rests") for i in range(300)]
+    rows += [(400, "an ordinary text of quillon and ann@one.example speaks of harvest1"), (401, "ordinary ostrava rests, bob@two.example"),
+             (402, "bob@two.example speaks: ostrava"), *((k, "an ordinary copy of yvaine, eve@six.example") for k in range(500, 506))]
+    clean = _rows(personal_data.sanitise(documents(spark, rows)).select("doc_id", "text"))
+    assert clean[400][0] == "an ordinary text of [TERM] and [EMAIL] speaks of harvest1"
+    assert not any(name in clean[i][0] for i, name in ((401, "ostrava"), (402, "ostrava"), (500, "yvaine"), (505, "yvaine")))
+    assert "ordinary" in clean[401][0] and "speaks" in clean[402][0] and clean[7][0] == rows[7][1]
+
+
 def test_pieces_match_the_library_and_decode(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentence_pieces.UnigramModel(path)
