@@ -5,7 +5,8 @@ protected entity.  Removing them is not enough where words around them reveal th
 the corpus is asked how strongly a term points to an entity: the information a term
 gives about an entity (pointwise mutual information, from co-occurrence counts) is
 compared with the information that the entity itself carries.  Terms that disclose over
-half of it are generalised, terms that disclose nearly all of it are removed.
+half of it are generalised, terms that disclose nearly all of it are removed, wherever in
+the corpus they stand.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def _entity(text: str, span: tuple[str, int, int]) -> int:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms around each entity: where they lie, and an id of the context."""
+    """The terms around each entity, and an id of the context."""
     for batch in batches:
         rows = []
         for i, value in enumerate(batch["text"]):
@@ -113,10 +114,10 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near = near[near < len(starts)]
                 near = near[free[near]]
                 context = int(np.add.reduce(words.hashes[near]).view(np.int64)) if len(near) else 0
-                rows += [(batch["doc_id"][i].as_py(), _entity(text, span), context, h, a, b) for h, a, b in zip(
-                    words.hashes[near].view(np.int64).tolist(), starts[near].tolist(), ends[near].tolist(), strict=True)]
-        names = ["doc_id", "entity", "context", "term", "start", "end"]
-        yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)], names)
+                rows += [(batch["doc_id"][i].as_py(), _entity(text, span), context, h)
+                         for h in set(words.hashes[near].view(np.int64).tolist())]
+        names = ["doc_id", "entity", "context", "term"]
+        yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], names)
 
 
 def _term_counts(wanted: np.ndarray):
@@ -132,6 +133,28 @@ def _term_counts(wanted: np.ndarray):
     return run
 
 
+def _occurrences(wanted: np.ndarray):
+    """Where wanted terms stand outside of pattern matches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch["text"], lower=True, punctuation=False):
+                hits = np.flatnonzero(may_hold(wanted, words.hashes))
+                rows = words.owner()[hits]
+                at = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+                begin = at[words.texts[rows]]
+                starts, ends = at[words.starts[hits]] - begin, at[words.ends[hits]] - begin
+                free = np.ones(len(hits), bool)
+                for row in np.unique(rows).tolist():
+                    one = slice(*np.searchsorted(rows, [row, row + 1]))
+                    for _, a, b in find_patterns(batch["text"][words.first + row].as_py()):
+                        free[one] &= (ends[one] <= a) | (starts[one] >= b)
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"].take(pa.array(words.first + rows[free])),
+                    "term": words.hashes[hits[free]].view(np.int64), "start": starts[free], "end": ends[free]})
+
+    return run
+
+
 def estimate_disclosure(near: DataFrame, docs: DataFrame) -> DataFrame:
     """entity, term and share: how much of the entity's information the term gives.
 
@@ -153,13 +176,16 @@ def estimate_disclosure(near: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Occurrences of terms that disclose an entity near them: doc_id, start, end, action."""
+    """All occurrences of terms that disclose an entity, near it or not: doc_id, start, end, action."""
     enable_checkpoints(docs.sparkSession)
     near = docs.select("doc_id", "text").mapInArrow(
-        _contexts, "doc_id long, entity long, context long, term long, start long, end long").checkpoint()
-    telling = estimate_disclosure(near, docs).where(F.col("share") >= GENERALISE)
-    return (near.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("share").alias("share"))
-            .select("doc_id", "start", "end", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("action")))
+        _contexts, "doc_id long, entity long, context long, term long").checkpoint()
+    telling = (estimate_disclosure(near, docs).where(F.col("share") >= GENERALISE)
+               .groupBy("term").agg(F.max("share").alias("share")).checkpoint())
+    found = docs.select("doc_id", "text").mapInArrow(
+        _occurrences(build_filter(telling, "term")), "doc_id long, term long, start long, end long")
+    return found.join(telling, "term").select(
+        "doc_id", "start", "end", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("action"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

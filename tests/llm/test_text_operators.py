@@ -110,6 +110,18 @@ def test_terms_that_meet_an_entity_once_or_twice(spark):
     assert "ordinary" in clean[401][0] and "speaks" in clean[402][0] and clean[7][0] == rows[7][1]
 
 
+def test_disclosing_terms_are_marked_wherever_they_stand(spark):
+    # Made-up names and addresses.
+    rows = [(i, f"é 🙂 an ordinary text {i % 50} speaks of harvest{i % 9} and rests") for i in range(300)]
+    far = "é 🙂 " + "an ordinary text speaks and rests " * 5
+    rows += [(400 + i, f"ordinary Quillon, ann@one.example {'rests ' * i}") for i in range(4)]
+    rows += [(410, f"quillon: ann@one.example {far}QUILLON rests"), (411, f"{far}quillon! quillon@two.example"), (412, "quillons rest")]
+    clean = _rows(personal_data.sanitise(documents(spark, rows)).select("doc_id", "text"))
+    assert clean[410][0] == f": [EMAIL] {far} rests" and clean[411][0] == f"{far}! [EMAIL]" and clean[412][0] == "quillons rest"
+    found = _rows(personal_data.find_personal_data(documents(spark, rows)).select("doc_id", "spans"))
+    assert found[411][0] == f"email:{len(far) + 9}:{len(far) + 28},remove:{len(far)}:{len(far) + 7}"
+
+
 def test_pieces_match_the_library_and_decode(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentence_pieces.UnigramModel(path)
