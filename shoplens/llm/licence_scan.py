@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Spellings that mean the same, after case and punctuation are gone.
 SPELLINGS = {r"licence": "license", r"\blicensed\b": "license", r"\breleased\b": "license", r"\bnon commercial\b": "noncommercial",
-             r"\bsub license\b": "sublicense", r"\bv(?=\d)": "version ", r"\bcopyright owners?\b": "copyright holders",
-             r"\bgnu gpl\b": "gnu general public license"}
+             r"\bsub license\b": "sublicense", r"\bv(?=\d)": "version ", r"\bcopyright (owners?|holder)\b": "copyright holders",
+             r"\bgnu gpl\b": "gnu general public license", r"\bhttps\b": "http",
+             r" ?\b(51 franklin st|59 temple place|675 mass ave)[^\n]{0,50} usa\b": ""}
 
 
 def canonical_lines(text: Column) -> Column:
@@ -22,7 +23,7 @@ def canonical_lines(text: Column) -> Column:
     for spelling, common in SPELLINGS.items():
         plain = F.regexp_replace(plain, spelling, common)
     lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
-    notice = r"^(copyright )+(\d{4}|by|the|all)\b|^copyright$|^all rights reserved$"
+    notice = r"^(copyright )+(\d{4}|year|yyyy|19yy|by|the|all)\b|^copyright$|^all rights reserved$"
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(notice))
 
 

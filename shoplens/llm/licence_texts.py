@@ -1,4 +1,11 @@
-"""Texts and one-line notices of common licences, by SPDX identifier."""
+"""Texts and one-line notices of common licences, by SPDX identifier.
+
+Longer texts and the names that notices use lie in licences.json.
+"""
+
+import json
+import re
+from pathlib import Path
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -26,7 +33,22 @@ LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
 OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-LICENCE_TEXTS = [
+_NOTICES = ["Licensed under {}", "Licensed under the {}", "Distributed under the {}", "License: {}", "SPDX-License-Identifier: {}",
+            *(f"This {what} is licensed under {the}{{}}" for what in ("work", "software", "project", "file", "program", "code")
+              for the in ("", "the "))]
+
+
+def _forms(text: str) -> set[str]:
+    """`text` as it is found: with or without its title, list numbers and appendix."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms = {text, terms, terms + end}
+    if len(text) < 5_000:
+        forms |= {form.partition("\n")[2] for form in forms}
+        forms |= {re.sub(r"(?m)^\s*\d\.\s", "", form) for form in forms}
+    return forms
+
+
+_SHORT_TEXTS = [
     ("MIT", f"""MIT License
 
 {_MIT_GRANT}, subject to the following conditions:
@@ -51,11 +73,15 @@ copyright notice and this permission notice appear in all copies.
 {_ISC_GRANT}.
 
 {_ISC_WARRANTY}"""),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+
+def _known() -> list[tuple[str, str]]:
+    data = json.loads(Path(__file__).with_name("licences.json").read_text(encoding="utf-8"))
+    texts = _SHORT_TEXTS + [(x["license_id"], x["text"]) for x in data["texts"]]
+    notices = [(i, notice.format(name)) for i, names in data["names"].items() for name in names for notice in _NOTICES]
+    return texts + [(i, form) for i, text in texts for form in sorted(_forms(text) - {text})] + notices
+
+
+#: (SPDX identifier, text) of every known text and notice.
+LICENCE_TEXTS = _known()

@@ -166,6 +166,20 @@ def test_licences(spark):
     assert found == {1: (["MIT"], True), 2: (["MIT"], False), **{i: ([], False) for i in (3, 4, 5, 6)}}
 
 
+def test_texts_and_notices_of_common_licences(spark):
+    known = licence_texts.LICENCE_TEXTS
+    text = lambda name: max((t for i, t in known if i == name), key=len)
+    wanted = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only"]
+    rows = [(i, "Copyright (c) 2020 Someone\nAll rights reserved.\n\n" + text(name)) for i, name in enumerate(wanted)]
+    bullets = text("BSD-3-Clause").partition("\n")[2].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    notices = {"BSD-3-Clause": "Licensed under the BSD 3-Clause License.", "MPL-2.0": "released under the Mozilla Public License, v. 2.0",
+               "GPL-2.0-only": "This program is licensed under the GNU GPL, version 2.", "GPL-2.0-or-later": "SPDX-License-Identifier: GPL-2.0-or-later"}
+    rows += [(20, bullets), *((30 + k, f"some code\n{notice}\nmore") for k, notice in enumerate(notices.values()))]
+    found = _rows(licence_scan.scan_licences(documents(spark, rows), spark.createDataFrame(known, "license_id string, text string")))
+    assert [found[i] for i in range(len(wanted))] == [([name], True) for name in wanted]
+    assert found[20] == (["BSD-3-Clause"], True) and [found[30 + k] for k in range(4)] == [([name], False) for name in notices]
+
+
 def test_archives(spark):
     body = "<p>made up page</p>" * 20
     rows = [(5, "http://a.example/x y", body), (3, None, body), (9, "http://b.example", None), (7, "u", "short"), (8, "u", "short")]
