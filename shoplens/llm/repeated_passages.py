@@ -1,12 +1,10 @@
-"""Removal of passages that repeat anywhere in the corpus, by relative Lempel-Ziv parsing.
-
-Every text is written as factors that copy words from elsewhere in the corpus.  The
-corpus is indexed in blocks: all windows of 35 words that share their smallest 12-word
-hash, the anchor, fall into one block, and the block's first occurrence is what later ones
-copy.  Since equal windows have equal anchors, a text needs to be parsed only against the
-blocks of its own anchors, and only if an anchor occurs twice or more.  A factor is a
-run of windows that occur elsewhere; windows across the boundary of two factors are
-looked up themselves, so each word inside any repeated window is found and no other.
+"""Removal of passages that repeat anywhere in the corpus, by counting windows of words.
+
+All windows of 35 words that share their smallest 12-word hash, the anchor, are counted
+together.  Equal windows have equal anchors, so only windows whose anchor occurs twice or
+more need to be hashed and counted.  A factor is a run of windows that occur elsewhere.
+Every window is looked up itself, so each word inside any repeated window is found and no
+other.
 """
 
 from __future__ import annotations
