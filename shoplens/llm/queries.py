@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm import (
-    curve_shards, decontamination, jaccard_join, licence_scan, licence_texts, personal_data, quality, repeated_passages,
-    sentence_pieces, web_archive,
+    curve_shards, decontamination, jaccard_join, licence_scan, licence_texts, permutation_index, personal_data,
+    prefix_tree, quality, repeated_passages, sentence_pieces, spelling_variants, web_archive,
 )
 from shoplens.session import scratch_path
 
@@ -75,3 +75,23 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return sentence_pieces.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), piece_model_path()).drop("text")
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their more frequent spelling."""
+    return spelling_variants.spelling_variants(_table(spark, data_dir, "documents"))
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of all conversations.  Each group of five shares the first turns of its
+    first member, from none to eight of them."""
+    paths = prefix_tree.turn_paths(_table(spark, data_dir, "conversations"))
+    conv = F.col("conv_id")
+    return prefix_tree.prefix_tree(prefix_tree.with_shared_heads(
+        paths, F.pmod(F.crc32(conv.cast("string").cast("binary")), F.lit(9)).cast("int"), conv - conv % 5, 8))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return permutation_index.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
