@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Times are UTC; adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions and turns joins with
@@ -51,6 +51,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shoplens/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame as a new Parquet table in the shared folder: later steps read it and do not
+    compute it again, also after losing an executor."""
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint root."""
     sc = spark.sparkContext
