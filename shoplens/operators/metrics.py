@@ -205,7 +205,12 @@ def window_metrics(ev: DataFrame, seconds: int = 15, time_col: str = "ts",
     Extra columns add_cart, purchases and payment_failed carry the counts
     behind the alerts.
     """
-    counts = dimension_counts(ev, seconds, time_col)
+    return metrics_of_counts(dimension_counts(ev, seconds, time_col), seconds, k)
+
+
+def metrics_of_counts(counts: DataFrame, seconds: int, k: int = 5) -> DataFrame:
+    """``window_metrics`` from the counts of ``dimension_counts``.  Counts of separate
+    parts of the events can be summed first."""
     tops = rank_top(counts.filter(F.col("dim").isin(_VIEW, _BUY)), ["window_start", "dim"],
                     "key", k)
     rest = (counts.filter(F.col("dim").isin(_TYPE, _USER, _CITY))

@@ -33,7 +33,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(table_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet,*/{name}.parquet}}")
+    return reader.parquet(_stream_glob(data_dir, name))
+
+
+def _stream_glob(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet,*/{name}.parquet}}"
+
+
+def count_partitions(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many topic partitions the files hold that ``stream_table`` would read."""
+    reader = spark.read.schema(schema.TOPIC_MESSAGES).option("recursiveFileLookup", "true")
+    return reader.parquet(_stream_glob(data_dir, name)).select("topic", "msg_partition").distinct().count()
 
 
 def read_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:

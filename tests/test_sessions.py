@@ -6,7 +6,9 @@ import random
 import pytest
 
 from shoplens.operators import audiences, sessions
-from shoplens.streaming.classifier import fold_user_events
+from shoplens.session import scratch_path
+from shoplens.streaming.jobs import SESSION_COLUMNS
+from shoplens.streaming.replays import AudienceJob, current_audiences
 
 from tests import events as E
 from tests.fold import fold, labels
@@ -159,28 +161,33 @@ def test_scan_resumes_from_saved_state(spark):
     assert got == expected
 
 
-def test_streaming_fold_matches_plain_fold():
-    import pandas as pd
+def test_labels_do_not_depend_on_micro_batches(spark):
+    """Any histories, dealt at random over micro-batches of which one runs twice, get the
+    labels of the plain fold; late events withdraw and correct earlier labels."""
     rng = random.Random(11)
-    evs = random_history(rng, 300)
-    for i, e in enumerate(evs):
-        e["seq"] = i + 1
-    pdf = pd.DataFrame({"seq": [e["seq"] for e in evs], "user_id": "X",
-                        "ts": pd.NaT, "event": [e["event"] for e in evs],
-                        "category": [e["category"] for e in evs],
-                        "price": [e["price"] for e in evs], "event_time": "t",
-                        "agent_type": "A"})
-    # Fold in two chunks, carrying the state, as two micro-batches would.
-    out1, st = fold_user_events(pdf.iloc[:120].reset_index(drop=True), (0, 0, 0, 0, 0.0, 0, -1))
-    out2, st2 = fold_user_events(pdf.iloc[120:].reset_index(drop=True), st)
-    got = pd.concat([out1, out2])
-    _, logouts, final = fold(evs)
-    assert list(got["seq"]) == [f["seq"] for f in logouts]
-    for (_, g), f in zip(got.iterrows(), logouts):
-        for k in ("views", "tech_views", "cart_adds", "open_cart", "lifetime_purchases"):
-            assert g[k] == f[k]
-        assert g["max_purchase"] == pytest.approx(f["max_purchase"])
-    assert st2[5] == final["lifetime_purchases"]
+    rows, expected, dealt = [], {}, [[] for _ in range(5)]
+    for u in range(12):
+        evs = random_history(rng, rng.randint(1, 60))
+        for i, e in enumerate(evs):
+            e["seq"] = 1000 * u + i
+        of_user = E.rows_for(f"D{u}", evs, seqs=[e["seq"] for e in evs])
+        expected.update({f["seq"]: labels(f) for f in fold(evs)[1] if labels(f)})
+        if u % 3:  # mostly in order, with some late events
+            cut = [len(evs) * k // 5 for k in range(6)]
+            for at, row in enumerate(of_user):
+                home = next(k for k in range(5) if at < cut[k + 1])
+                dealt[min(4, home + (rng.random() < 0.1) * rng.randint(1, 4))].append(row)
+        else:
+            for row in of_user:
+                rng.choice(dealt).append(row)
+        rows += of_user
+    folder = scratch_path(spark, "test-replays")
+    job = AudienceJob(f"{folder}/state", f"{folder}/out")
+    for number in (0, 1, 2, 2, 3, 4):
+        batch = E.frame(spark, dealt[number] + rng.sample(rows[:9], 3) * (number == 4))
+        job.apply(batch.withColumn("arrived", batch.arrival_ts).select("arrived", *SESSION_COLUMNS), number)
+    got = {r.seq: list(r.labels) for r in current_audiences(spark, f"{folder}/out").collect()}
+    assert got == expected
 
 
 def test_split_heavy_users_on_real_history(spark, small_dir):
@@ -227,53 +234,3 @@ def test_merge_events_keeps_both_feeds(spark):
     checkout = E.frame(spark, E.rows_for("M1", E.parse_case("P10"), start_seq=10))
     merged = merge_events(user_feed, checkout, checkout)
     assert merged.count() == 5
-
-
-EVENT_KINDS = ["LOGIN", "LOGOUT", "VIEW_PRODUCT", "SEARCH", "ADD_CART", "REMOVE_CART",
-               "PURCHASE", "PAYMENT_FAILED", "Purchase"]
-
-
-def _generated_history():
-    from hypothesis import strategies as st
-    event = st.fixed_dictionaries({
-        "event": st.sampled_from(EVENT_KINDS),
-        "category": st.sampled_from(["Electronics", "Furniture", "electronics", None]),
-        "price": st.sampled_from([None, 5.0, 1500.0, 1500.01, 3000.0]),
-    })
-    return st.tuples(st.lists(event, min_size=1, max_size=80), st.integers(0, 80))
-
-
-def test_streaming_fold_property():
-    """Any history, cut anywhere into two micro-batches, folds like the plain
-    fold: same logouts, same features, same final lifetime count."""
-    import pandas as pd
-    from hypothesis import given, settings
-
-    @settings(max_examples=200, deadline=None)
-    @given(_generated_history())
-    def check(case):
-        evs, cut = case
-        for i, e in enumerate(evs):
-            e["seq"] = i + 1
-        pdf = pd.DataFrame({"seq": [e["seq"] for e in evs], "user_id": "H", "ts": pd.NaT,
-                            "event": [e["event"] for e in evs],
-                            "category": [e["category"] for e in evs],
-                            "price": [e["price"] for e in evs], "event_time": "t",
-                            "agent_type": "A"})
-        cut = min(cut, len(evs))
-        state = (0, 0, 0, 0, 0.0, 0, -1)
-        outs = []
-        for part in (pdf.iloc[:cut], pdf.iloc[cut:]):
-            if len(part):
-                out, state = fold_user_events(part.reset_index(drop=True), state)
-                outs.append(out)
-        got = pd.concat(outs) if outs else pd.DataFrame()
-        _, logouts, final = fold(evs)
-        assert list(got.get("seq", [])) == [f["seq"] for f in logouts]
-        for (_, g), f in zip(got.iterrows(), logouts):
-            for k in ("views", "tech_views", "cart_adds", "open_cart", "lifetime_purchases"):
-                assert g[k] == f[k]
-            assert g["max_purchase"] == pytest.approx(f["max_purchase"])
-        assert state[5] == final["lifetime_purchases"]
-
-    check()
