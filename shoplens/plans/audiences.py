@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import audiences, sessions
+from shoplens import schema
+from shoplens.functions import wire
+from shoplens.operators import audiences, memberships, sessions
+from shoplens.session import scratch_path, written
 from shoplens.sources.tables import read_shop_events
+from shoplens.streaming.batch_log import publish
 
 # Columns the session scan and its consumers read; anything else stays out of
 # the shuffle.
@@ -123,3 +127,24 @@ def daily_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and shoppers per audience label per UTC day of the logout."""
     labelled = audiences.classify_audiences(features(spark, data_dir), keep=("ts",))
     return audiences.daily_audience_sizes(labelled)
+
+
+def audience_membership_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the table of who belongs to each audience and since when."""
+    return written(memberships.audience_memberships(features(spark, data_dir)), "audience_memberships")
+
+
+def audience_corrections_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes a corrected audience record for every logout that was labelled wrongly
+    because events arrived late or out of order; returns the corrections.
+
+    A record without labels withdraws the earlier one.  The records go to the audience
+    topic's table in ``out_dir``."""
+    named = read_shop_events(spark, data_dir).filter(F.col("event").isNotNull() & F.col("user_id").isNotNull())
+    arrived = sessions.scan_user_events(named.select(*SCAN_COLS), order=sessions.ARRIVAL_ORDER)
+    published = sessions.session_features(sessions.session_summaries(arrived))
+    found = written(memberships.audience_corrections(published, features(spark, data_dir)), "audience_corrections")
+    value = wire.encode_audience(F.col("user_id"), F.col("agent_type"), F.col("audiencias"), F.col("timestamp"))
+    publish(found.select(F.to_json(F.struct("user_id", "seq")).alias("key"), value.alias("value")), 0,
+            out_dir or scratch_path(spark, "audience_corrections"), schema.AUDIENCE_TOPIC)
+    return found

@@ -150,3 +150,29 @@ aud AS (SELECT ts, user_id, unnest(labels) AS label FROM labelled WHERE len(labe
 SELECT to_timestamp(floor(epoch(ts) / 86400) * 86400) AS window_start, label,
        CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT user_id) AS BIGINT) AS users
 FROM aud GROUP BY 1, 2"""
+
+AUDIENCE_MEMBERSHIP_JOB_SQL = "WITH " + _SCAN + """,
+nth AS (
+  SELECT *, row_number() OVER w AS n, lead(ts) OVER w AS next_ts FROM labelled
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+),
+one AS (SELECT *, unnest(labels) AS label FROM nth),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY user_id, label ORDER BY n) AS run FROM one
+)
+SELECT arg_min(seq, n) AS seq, label, user_id, arg_min(ts, n) AS joined_at,
+       arg_max_null(next_ts, n) AS left_at, CAST(count(*) AS BIGINT) AS sessions
+FROM runs GROUP BY user_id, label, run"""
+
+AUDIENCE_CORRECTIONS_JOB_SQL = """
+WITH published AS (
+  WITH """ + scan_cte(order="seq", where="true") + """
+  SELECT seq, array_to_string(labels, ' | ') AS published FROM labelled
+),
+correct AS (
+  WITH """ + _SCAN + """
+  SELECT seq, user_id, agent_type, event_time AS timestamp, array_to_string(labels, ' | ') AS audiencias
+  FROM labelled
+)
+SELECT seq, user_id, agent_type, timestamp, published, audiencias
+FROM correct JOIN published USING (seq) WHERE published <> audiencias"""
