@@ -35,55 +35,43 @@ def current_audiences(spark: SparkSession, path: str, seq: str = "long") -> Data
 
 
 @dataclass(frozen=True)
-class AudienceJob:
-    """``folder`` keeps landed events and saved states, ``out`` the published labels.
+class ShopperLog:
+    """Landed events and saved states of shoppers, for folds that late events can take back.
 
-    ``seq`` is the type of the column that orders a shopper's events and tells them apart, and
-    ``lead`` the part of it by which old events can be skipped.  ``emit`` gets changed labels (an
-    empty list withdraws earlier ones) and the micro-batch's number before they are written.
+    ``event`` and ``state`` are the columns of both tables besides ``seq``, which orders a shopper's
+    events and tells them apart; both have a ``user_id``, and events have ``arrived``, equal on
+    copies.  ``lead`` is the part of ``seq`` by which old events can be skipped.
     """
 
     folder: str
-    out: str
-    seq: str = "long"
-    lead: str = "seq"
-    emit: Callable[[DataFrame, int], None] | None = None
+    seq: str
+    lead: str
+    event: str
+    state: str
 
-    def apply(self, events: DataFrame, number: int) -> None:
-        """Apply a micro-batch of usable events (the columns of ``EVENT`` and ``seq``)."""
+    def states(self, spark: SparkSession) -> BatchLog:
+        return BatchLog(spark, f"{self.folder}/states", f"seq {self.seq}, first {self.seq}, {self.state}")
+
+    def open(self, events: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Land a micro-batch.  Returns the events to apply now and their shoppers, each with the
+        saved state to ``start`` from (null: none) and whether events were ``late``.  Both are persisted."""
         spark = events.sparkSession
-        landed = BatchLog(spark, f"{self.folder}/events", f"seq {self.seq}, {EVENT}")
-        states = BatchLog(spark, f"{self.folder}/states", f"seq {self.seq}, first {self.seq}, {STATE}")
+        landed = BatchLog(spark, f"{self.folder}/events", f"seq {self.seq}, {self.event}")
         first, last = events.agg(F.min("arrived"), F.max("arrived")).first()
-        if first is None:
-            return
         known = landed.before(number).where(F.col("arrived").between(F.lit(first), F.lit(last))).select("seq")
         new = landed.add(events.distinct().join(known, "seq", "left_anti"), number, ["seq"])
-
-        shoppers = self._starting_points(new, states.read().where(F.col("batch") < number)).persist()
-        back = shoppers.where("late")
-        replayed = new
-        since = back.agg(F.min("since"), F.count("*")).first()
-        if since[1]:
-            older = landed.before(number).where(F.col(self.lead) >= F.lit(since[0]))
-            replayed = new.unionByName(older.join(back.select("user_id", "start"), "user_id")
-                                       .where("start.seq is null or seq > start.seq").drop("start"))
-        replayed = replayed.persist()
-        start = shoppers.where("start is not null").select("start.*")
-        scan = sessions.scan_user_events(replayed, order=sessions.ARRIVAL_ORDER, initial_state=start)
-        summaries = sessions.session_summaries(scan, initial_state=start).persist()
-        self._publish(spark, number, sessions.session_features(summaries), back if since[1] else None)
-        ends = replayed.groupBy("user_id").agg(F.max("seq").alias("seq"))
-        states.add(sessions.user_state(summaries).join(ends, "user_id").join(shoppers.select("user_id", "first"), "user_id"),
-                   number, ["user_id"])
-        for frame in (summaries, replayed, shoppers):
-            frame.unpersist()
+        shoppers = self._starting_points(new, self.states(spark).read().where(F.col("batch") < number)).persist()
+        late = shoppers.where("late")
+        since, n_late = late.agg(F.min("since"), F.count("*")).first()
+        if n_late:
+            older = landed.before(number).where(F.col(self.lead) >= F.lit(since))
+            new = new.unionByName(older.join(late.select("user_id", "start"), "user_id")
+                                  .where("start.seq is null or seq > start.seq").drop("start"))
+        return new.persist(), shoppers
 
     def _starting_points(self, new: DataFrame, states: DataFrame) -> DataFrame:
-        """For each shopper with new events: the saved state to ``start`` from (null: none), whether
-        some of their events are ``late``, and from where on landed events are needed then.
-
-        A state no longer holds once an event from before its place came later."""
+        """A state no longer holds once an event from before its place came later.  ``since`` tells
+        from where on landed events are needed."""
         first = new.groupBy("user_id").agg(F.min("seq").alias("first"))
         later = Window.partitionBy("user_id").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
         at = F.struct("seq", *[c for c in states.columns if c not in ("seq", "first", "batch")])
@@ -98,15 +86,50 @@ class AudienceJob:
                 .withColumn("seq", F.coalesce("start.seq", F.least("_oldest", "first")))
                 .withColumn("since", F.col(self.lead)).drop("_oldest", "seq"))
 
-    def _publish(self, spark: SparkSession, number: int, features: DataFrame, back: DataFrame | None) -> None:
+    def save(self, states: DataFrame, applied: DataFrame, shoppers: DataFrame, number: int) -> None:
+        """Save the states of shoppers after their last applied event."""
+        ends = applied.groupBy("user_id").agg(F.max("seq").alias("seq")).join(shoppers.select("user_id", "first"), "user_id")
+        self.states(states.sparkSession).add(states.join(ends, "user_id"), number, ["user_id"])
+
+
+@dataclass(frozen=True)
+class AudienceJob:
+    """``folder`` keeps landed events and saved states, ``out`` the published labels.
+
+    ``seq`` and ``lead`` are those of ``ShopperLog``.  ``emit`` gets changed labels (an empty
+    list withdraws earlier ones) and the micro-batch's number before they are written.
+    """
+
+    folder: str
+    out: str
+    seq: str = "long"
+    lead: str = "seq"
+    emit: Callable[[DataFrame, int], None] | None = None
+
+    def apply(self, events: DataFrame, number: int) -> None:
+        """Apply a micro-batch of usable events (the columns of ``EVENT`` and ``seq``)."""
+        if events.isEmpty():
+            return
+        log = ShopperLog(self.folder, self.seq, self.lead, EVENT, STATE)
+        replayed, shoppers = log.open(events, number)
+        start = shoppers.where("start is not null").select("start.*")
+        scan = sessions.scan_user_events(replayed, order=sessions.ARRIVAL_ORDER, initial_state=start)
+        summaries = sessions.session_summaries(scan, initial_state=start).persist()
+        late = shoppers.where("late")
+        self._publish(events.sparkSession, number, sessions.session_features(summaries), None if late.isEmpty() else late)
+        log.save(sessions.user_state(summaries), replayed, shoppers, number)
+        for frame in (summaries, replayed, shoppers):
+            frame.unpersist()
+
+    def _publish(self, spark: SparkSession, number: int, features: DataFrame, late: DataFrame | None) -> None:
         """Publish labels that are new or differ from those published before."""
         table = BatchLog(spark, self.out, f"seq {self.seq}, {LABELS}")
         labelled = (features.withColumn("labels", matched_labels(audience_rules()))
                     .withColumns({"audiencias": join_labels(F.col("labels")), "timestamp": F.col("event_time")}))
-        if back is None:
+        if late is None:
             changed = labelled.where(F.size("labels") > 0)
         else:
-            before = newest(table.read().where(F.col("batch") < number).join(back.select("user_id"), "user_id", "left_semi"), ["seq"])
+            before = newest(table.read().where(F.col("batch") < number).join(late.select("user_id"), "user_id", "left_semi"), ["seq"])
             changed = (labelled.join(before.select("seq", F.col("audiencias").alias("_before")), "seq", "left")
                        .where(F.coalesce("_before", F.lit("")) != F.col("audiencias")))
         changed = changed.select("seq", "user_id", "agent_type", "labels", "audiencias", "timestamp", "ts").persist()
