@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import audiences, metrics, reports, sessions
+from shoplens.operators import audiences, calibration, metrics, reports, sessions
 from shoplens.plans import history
 from shoplens.plans.audiences import SCAN_COLS, scanned
 from shoplens.session import scratch_path
@@ -61,6 +61,16 @@ def open_sessions_at_risk(spark: SparkSession, data_dir: str, min_views: int = 5
         sessions.session_summaries(scanned(spark, data_dir)), min_views)
 
 
+def profile_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each shopper profile really behaves: chances, ranges and starting hours of its sessions."""
+    return calibration.profile_calibration(scanned(spark, data_dir))
+
+
+def scenario_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign changes: multipliers against the time outside all campaigns."""
+    return calibration.scenario_calibration(scanned(spark, data_dir), read_campaign_calendar(spark, data_dir))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct shoppers per UTC day with a HyperLogLog++ sketch of
     relative standard deviation ``rsd``: memory per day is fixed, whatever

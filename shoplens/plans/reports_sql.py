@@ -125,3 +125,92 @@ SELECT s.campaign, s.product, s.purchases, s.share_pct,
        THEN floor((s.share_pct - coalesce(b.share_pct, 0.0)) * 10 + 0.5) / 10 END
     AS share_lift_pct
 FROM shares s LEFT JOIN shares b ON b.campaign = '(none)' AND b.product = s.product"""
+
+PROFILE_CALIBRATION_JOB_SQL = "WITH " + scan_cte() + """,
+act AS (
+  SELECT s.*, f.agent_type AS profile, f.views,
+    epoch(s.ts) - epoch(lag(s.ts) OVER (PARTITION BY s.user_id, s.session_no ORDER BY s.ts, s.seq)) AS wait
+  FROM scan s JOIN features f USING (user_id, session_no) WHERE f.agent_type IS NOT NULL
+),
+one AS (
+  SELECT profile, user_id, session_no, any_value(views) AS views, min(ts) AS first_ts,
+    count(*) FILTER (WHERE event = 'ADD_CART') AS adds, count(*) FILTER (WHERE event = 'REMOVE_CART') AS removes,
+    count(*) FILTER (WHERE event IN ('PURCHASE', 'PAYMENT_FAILED')) AS checkouts
+  FROM act GROUP BY ALL
+),
+val AS (
+  SELECT profile, 'views' AS kind, CAST(views AS DOUBLE) AS v FROM one
+  UNION ALL SELECT profile, 'value', price FROM act WHERE event IN ('PURCHASE', 'PAYMENT_FAILED') AND price IS NOT NULL
+  UNION ALL SELECT profile, 'wait', floor(wait) FROM act WHERE wait IS NOT NULL
+),
+nth AS (
+  SELECT *, row_number() OVER (PARTITION BY profile, kind ORDER BY v) AS n, count(*) OVER (PARTITION BY profile, kind) AS m FROM val
+),
+ranks AS (
+  SELECT profile, kind, max(v) FILTER (WHERE n = (m + 19) // 20) AS low, max(v) FILTER (WHERE n = (19 * m + 19) // 20) AS high
+  FROM nth GROUP BY ALL
+),
+hours AS (
+  SELECT profile, map_from_entries(list((h, n) ORDER BY h)) AS starts_by_hour
+  FROM (SELECT profile, CAST(hour(first_ts) AS INTEGER) AS h, count(*) AS n FROM one GROUP BY ALL) GROUP BY profile
+)
+SELECT o.profile AS agent_type, CAST(count(*) AS BIGINT) AS sessions, count(*) / count(DISTINCT user_id) AS sessions_per_user,
+  (SELECT CAST(low AS BIGINT) FROM ranks r WHERE r.profile = o.profile AND kind = 'views') AS views_low,
+  (SELECT CAST(high AS BIGINT) FROM ranks r WHERE r.profile = o.profile AND kind = 'views') AS views_high,
+  CAST(sum(adds) / nullif(sum(views), 0) AS DOUBLE) AS add_prob, CAST(sum(removes) / nullif(sum(adds), 0) AS DOUBLE) AS remove_prob,
+  count(*) FILTER (WHERE adds > 0 AND checkouts > 0) / nullif(count(*) FILTER (WHERE adds > 0), 0) AS buy_prob,
+  (SELECT low FROM ranks r WHERE r.profile = o.profile AND kind = 'value') AS value_low,
+  (SELECT high FROM ranks r WHERE r.profile = o.profile AND kind = 'value') AS value_high,
+  (SELECT CAST(low AS BIGINT) FROM ranks r WHERE r.profile = o.profile AND kind = 'wait') AS wait_low,
+  (SELECT CAST(high AS BIGINT) FROM ranks r WHERE r.profile = o.profile AND kind = 'wait') AS wait_high,
+  any_value(h.starts_by_hour) AS starts_by_hour
+FROM one o JOIN hours h ON h.profile = o.profile GROUP BY o.profile"""
+
+SCENARIO_CALIBRATION_JOB_SQL = "WITH " + scan_cte() + """,
+one AS (
+  SELECT user_id, session_no, min(ts) AS first_ts, count(*) FILTER (WHERE event = 'ADD_CART') > 0 AS added,
+    count(*) FILTER (WHERE event IN ('PURCHASE', 'PAYMENT_FAILED')) > 0 AS paid
+  FROM scan GROUP BY ALL
+),
+tagged AS (
+  SELECT DISTINCT o.*, coalesce(c.name, '(none)') AS campaign
+  FROM one o LEFT JOIN campaign_calendar c ON o.first_ts >= c.starts_at AND o.first_ts < c.ends_at
+),
+span AS (SELECT min(ts) AS lo, max(ts) AS hi FROM scan),
+edges AS (
+  SELECT starts_at AS t FROM campaign_calendar UNION SELECT ends_at FROM campaign_calendar
+  UNION SELECT lo FROM span UNION SELECT hi FROM span
+),
+piece AS (SELECT t AS a, lead(t) OVER (ORDER BY t) AS b FROM edges),
+inside AS (SELECT epoch(b) - epoch(a) AS s, a FROM piece, span WHERE b IS NOT NULL AND a >= lo AND b <= hi),
+hours AS (
+  SELECT name AS campaign, sum(s) / 3600 AS h FROM (
+    SELECT DISTINCT c.name, i.a, i.s FROM campaign_calendar c JOIN inside i ON i.a >= c.starts_at AND i.a < c.ends_at) GROUP BY name
+  UNION ALL SELECT '(none)', sum(s) / 3600 FROM inside i
+  WHERE NOT EXISTS (SELECT 1 FROM campaign_calendar c WHERE i.a >= c.starts_at AND i.a < c.ends_at)
+),
+ev_t AS (SELECT t.campaign, s.* FROM scan s JOIN tagged t USING (user_id, session_no)),
+per AS (
+  SELECT campaign, count(*) AS sessions,
+    count(*) FILTER (WHERE added AND paid) / nullif(count(*) FILTER (WHERE added), 0) AS purchase
+  FROM tagged GROUP BY campaign
+),
+paid AS (
+  SELECT campaign, avg(price) AS value FROM ev_t WHERE event IN ('PURCHASE', 'PAYMENT_FAILED') GROUP BY campaign
+),
+fig AS (
+  SELECT campaign, sessions, purchase, sessions / nullif(h, 0) AS frequency, value
+  FROM per LEFT JOIN hours USING (campaign) LEFT JOIN paid USING (campaign)
+),
+cat AS (
+  SELECT campaign, category, count(*) / sum(count(*)) OVER (PARTITION BY campaign) AS share
+  FROM ev_t WHERE event IN ('SEARCH', 'VIEW_PRODUCT') AND category IS NOT NULL GROUP BY campaign, category
+),
+mult AS (
+  SELECT c.campaign, map_from_entries(list((c.category, c.share / b.share))) AS category_mult
+  FROM cat c JOIN cat b ON b.campaign = '(none)' AND b.category = c.category GROUP BY c.campaign
+)
+SELECT f.campaign, f.sessions, f.purchase / nullif(b.purchase, 0) AS purchase_mult,
+  f.frequency / nullif(b.frequency, 0) AS frequency_mult, f.value / nullif(b.value, 0) AS value_mult, m.category_mult
+FROM fig f LEFT JOIN fig b ON b.campaign = '(none)' LEFT JOIN mult m ON m.campaign = f.campaign
+WHERE f.campaign <> '(none)'"""
