@@ -5,17 +5,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import audiences, calibration, metrics, reports, sessions
+from shoplens.operators import audiences, calibration, intent, metrics, reports, sessions
 from shoplens.plans import history
-from shoplens.plans.audiences import SCAN_COLS, scanned
-from shoplens.session import scratch_path
+from shoplens.plans.audiences import SCAN_COLS, scanned, session_events
+from shoplens.session import scratch_path, written
 from shoplens.sources.tables import read_campaign_calendar, read_shop_events
 
 UTC = dt.timezone.utc
 HIGH_INTENT_AS_OF = dt.datetime(2026, 3, 29, tzinfo=UTC)
+INTENT_CUTOFF = dt.datetime(2026, 3, 23, tzinfo=UTC)
 RESUME_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=UTC)
 
 
@@ -71,6 +73,25 @@ def scenario_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.scenario_calibration(scanned(spark, data_dir), read_campaign_calendar(spark, data_dir))
 
 
+def train_purchase_intent(spark: SparkSession, data_dir: str, model_path: str,
+                          cutoff: dt.datetime = INTENT_CUTOFF) -> None:
+    """Learns from the events before ``cutoff`` and saves the model to a new folder."""
+    past = session_events(spark, data_dir).where(F.col("ts") < F.lit(cutoff))
+    known = written(intent.open_sessions(sessions.scan_user_events(past)), "intent_sessions")
+    intent.train_intent(known).save(model_path)
+
+
+def purchase_intent_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = INTENT_CUTOFF,
+                        model_path: str | None = None) -> DataFrame:
+    """The chance that each session since ``cutoff`` ends in a purchase, judged before its
+    checkout or logout.  Without the folder of a saved model, one is trained and saved first."""
+    if model_path is None:
+        model_path = scratch_path(spark, "intent_model")
+        train_purchase_intent(spark, data_dir, model_path, cutoff)
+    newer = intent.open_sessions(scanned(spark, data_dir)).where(F.col("ts") >= F.lit(cutoff))
+    return intent.score_intent(PipelineModel.load(model_path), newer)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct shoppers per UTC day with a HyperLogLog++ sketch of
     relative standard deviation ``rsd``: memory per day is fixed, whatever
