@@ -23,6 +23,7 @@ missed, so the components are those of the complete link graph.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,8 @@ from shoplens.llm.words import Words, mix, runs, split_words
 from shoplens.session import enable_checkpoints, scratch_path
 
 SHINGLE = 5
-SKETCH = 1 << 16
+#: Slots of the count sketch, and slots that travel in one row.
+SKETCH, SKETCH_ROW = 1 << 20, 1 << 10
 MAX_LEVEL = 8
 #: Cost of verifying one candidate, in posting rows.
 VERIFY_COST = 20.0
@@ -72,19 +74,33 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, shingles in _sets(batch["text"]):
             np.add.at(counts, (shingles % np.uint64(SKETCH)).astype(np.int64), 1)
-    slots = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": slots, "n": counts[slots]})
+    yield _sketch_rows(np.arange(SKETCH // SKETCH_ROW), counts)
 
 
-def frequency_sketch(docs: DataFrame) -> np.ndarray:
-    """How far each slot of a fixed-size count sketch exceeds an even spread: an
-    estimate of the frequency of its shingles, 0 for ordinary ones."""
-    rows = docs.select("text").mapInArrow(_sketch, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect()
-    counts = np.zeros(SKETCH)
-    for slot, n in rows:
-        counts[slot] = n
+def _sketch_rows(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    parts = [zlib.compress(part.tobytes(), 1) for part in counts.reshape(len(rows), SKETCH_ROW)]
+    return pa.record_batch({"row": rows.astype(np.int32), "counts": pa.array(parts, pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(zlib.decompress(part), np.int64) for part in rows["counts"].to_pylist())
+    return pa.Table.from_batches([_sketch_rows(np.array(rows["row"][:1]), total)])
+
+
+def frequency_sketch(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates from a count sketch of fixed size, by its slots: how far the frequency of their
+    shingles exceeds an even spread beyond doubt (0 for ordinary ones), and their rank from rare to
+    frequent.  A rank may err, since it only orders shingles, so it also counts small deviations."""
+    schema = "row int, counts binary"
+    rows = docs.select("text").mapInArrow(_sketch, schema).groupBy("row").applyInArrow(_add_up, schema).collect()
+    counts = np.zeros((SKETCH // SKETCH_ROW, SKETCH_ROW))
+    for row, part in rows:
+        counts[row] = np.frombuffer(zlib.decompress(part), np.int64)
+    counts = counts.ravel()
     usual = np.median(counts)
-    return np.maximum(0, counts - usual - 5 * math.sqrt(usual + 1))
+    spread = math.sqrt(usual + 1)
+    above = np.maximum(0, counts - usual - spread)
+    return np.maximum(0, counts - usual - 5 * spread).astype(np.float32), np.ceil(np.log2(above + 1)).astype(np.int8)
 
 
 def prefix(shingles: np.ndarray, excess: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, int]:
@@ -99,9 +115,7 @@ def prefix(shingles: np.ndarray, excess: np.ndarray, rank: np.ndarray) -> tuple[
     return shingles[order[:n - needed + level]], level
 
 
-def _postings(excess: np.ndarray):
-    rank = np.ceil(np.log2(excess + 1)).astype(np.int64)
-
+def _postings(excess: np.ndarray, rank: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, nodes, sizes, held = [], [], [], 0
@@ -189,8 +203,8 @@ def _deal_by_ends(pairs: DataFrame) -> DataFrame:
 def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links among candidate pairs, block by block."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("homes"))
-    one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("node", "one.*")
-    one = one.checkpoint()
+    one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("one.*")
+    one = _written(one)  # Spark sees the table's size and need not shuffle the texts to join a small one
     near = docs.mapInArrow(_only(build_filter(one, "doc_id")), docs.schema)
     texts = near.join(one, "doc_id").select("text", F.explode("homes").alias("home"))
     return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
@@ -226,7 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     nodes = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long").checkpoint()
     docs = docs.where("doc_id is not null")
-    postings = (docs.select("text").mapInArrow(_postings(frequency_sketch(docs)), "token long, node long, size long")
+    postings = (docs.select("text").mapInArrow(_postings(*frequency_sketch(docs)), "token long, node long, size long")
                 .repartition("token"))
     lot = F.xxhash64("node", F.pmod("token", F.lit(LEADERS)))
     lists = (postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"),
@@ -249,11 +263,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of texts that share a prefix shingle and are in different groups."""
-    members = (shared.select("token", "node", "size").join(groups, "node", "left")
-               .withColumn("group", F.coalesce("component", "node")).drop("component"))
+    members = _written(shared.select("token", "node", "size").join(groups, "node", "left")
+                       .withColumn("group", F.coalesce("component", "node")).drop("component"))
+    mixed = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
+    members = _written(members.join(mixed, "token", "left_semi"))  # most shingles stay within one group
     present = members.select("token", "group").distinct()
-    mixed = present.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    present = present.join(mixed, "token", "left_semi")
     meet = present.withColumnRenamed("group", "group_a").join(
         present.withColumnRenamed("group", "group_b"), "token").where("group_a < group_b")
     one = members.select("token", F.col("group").alias("group_a"), F.col("node").alias("n1"), F.col("size").alias("s1"))
