@@ -134,6 +134,11 @@ def audience_membership_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(memberships.audience_memberships(features(spark, data_dir)), "audience_memberships")
 
 
+def audience_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers did in the week after each audience label."""
+    return memberships.audience_outcomes(scanned(spark, data_dir), features(spark, data_dir))
+
+
 def audience_corrections_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publishes a corrected audience record for every logout that was labelled wrongly
     because events arrived late or out of order; returns the corrections.

@@ -176,3 +176,19 @@ correct AS (
 )
 SELECT seq, user_id, agent_type, timestamp, published, audiencias
 FROM correct JOIN published USING (seq) WHERE published <> audiencias"""
+
+AUDIENCE_OUTCOMES_JOB_SQL = "WITH " + _SCAN + """,
+one AS (
+  SELECT l.*, unnest(CASE WHEN len(labels) > 0 THEN labels ELSE ['(none)'] END) AS label FROM labelled l
+  WHERE ts <= (SELECT max(ts) FROM ev) - INTERVAL 7 DAY
+),
+later AS (
+  SELECT o.label, o.seq, o.user_id, o.ts, count(e.seq) > 0 AS returned,
+    min(e.ts) FILTER (WHERE e.event = 'PURCHASE') AS purchase
+  FROM one o LEFT JOIN ev e ON e.user_id = o.user_id AND (e.ts, e.seq) > (o.ts, o.seq) AND e.ts <= o.ts + INTERVAL 7 DAY
+  GROUP BY ALL
+)
+SELECT label, CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+  avg(CAST(returned AS INTEGER)) AS returned_share, avg(CAST(purchase IS NOT NULL AS INTEGER)) AS bought_share,
+  avg((epoch(purchase) - epoch(ts)) / 3600) AS hours_to_purchase
+FROM later GROUP BY label"""

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators import audiences, calibration, intent, metrics, reports, sessions
+from shoplens.operators import audiences, calibration, crawlers, intent, metrics, reports, sessions
 from shoplens.plans import history
 from shoplens.plans.audiences import SCAN_COLS, scanned, session_events
 from shoplens.session import scratch_path, written
@@ -92,6 +92,15 @@ def purchase_intent_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return intent.score_intent(PipelineModel.load(model_path), newer)
 
 
+def crawler_detection_job(spark: SparkSession, data_dir: str, clean_path: str | None = None) -> DataFrame:
+    """Finds accounts that are active for a day without a real pause, and writes the history
+    without them to ``clean_path`` (a new folder), so that they distort no metrics."""
+    found = written(crawlers.sleepless_stretches(history.usable(spark, data_dir, history.COUNT_COLS)), "crawlers")
+    (read_shop_events(spark, data_dir).join(found.select("user_id").distinct(), "user_id", "left_anti")
+     .write.parquet(clean_path or scratch_path(spark, "clean_history")))
+    return found
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct shoppers per UTC day with a HyperLogLog++ sketch of
     relative standard deviation ``rsd``: memory per day is fixed, whatever

@@ -214,3 +214,13 @@ SELECT f.campaign, f.sessions, f.purchase / nullif(b.purchase, 0) AS purchase_mu
   f.frequency / nullif(b.frequency, 0) AS frequency_mult, f.value / nullif(b.value, 0) AS value_mult, m.category_mult
 FROM fig f LEFT JOIN fig b ON b.campaign = '(none)' LEFT JOIN mult m ON m.campaign = f.campaign
 WHERE f.campaign <> '(none)'"""
+
+CRAWLER_DETECTION_JOB_SQL = "WITH " + _USABLE + """,
+gap AS (
+  SELECT user_id, ts, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 4 HOUR, true) AS opens FROM ev
+),
+run AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY ts, opens DESC ROWS UNBOUNDED PRECEDING) AS run FROM gap
+)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(*) AS BIGINT) AS events
+FROM run GROUP BY user_id, run HAVING max(ts) >= min(ts) + INTERVAL 24 HOUR"""
