@@ -102,12 +102,16 @@ def wire_time_text(ts: Column | str) -> Column:
 def shortest_decimal(x: Column | str) -> Column:
     """The shortest decimal text that reads back as the same double, always with
     a digit after the point and never in exponent notation (248.75, 39.0)."""
-    c = col_of(x).cast("double")
-    text = c.cast("string")
-    plain = c.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(plain, r"(\.\d*?[1-9])0+$|\.0+$", "$1")
-    stripped = F.when(stripped.contains("."), stripped).otherwise(F.concat(stripped, F.lit(".0")))
-    return F.when(text.contains("E") & plain.isNotNull(), stripped).otherwise(text)
+    text = col_of(x).cast("double").cast("string")
+    part = [F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    digits = F.concat(part[1], F.regexp_replace(part[2], "0+$", ""))
+    exponent = part[3].try_cast("int")
+    small = F.concat(part[0], F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - F.length(digits)))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(part[0], F.substring(whole, F.lit(1), exponent + 1), F.lit("."),
+                     F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(exponent < 0, small).when(exponent >= 0, large).otherwise(text)
 
 
 def trim_point_zero(text: Column) -> Column:

@@ -3,9 +3,13 @@
 from pyspark.sql import functions as F
 
 from shoplens import schema
+from shoplens.functions.columns import shortest_decimal
 from shoplens.operators.alerts import record_alerts
+from shoplens.operators.crawlers import sleepless_stretches
 from shoplens.sources.messages import decode_event_fields, is_json_object
 
+from tests import events as E
+
 
 def test_text_after_the_object_is_not_json(spark):
     values = ['{"a": 1}', ' {"a": {}} ', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1}] x', "", "null", "[1]", None]
@@ -25,3 +29,24 @@ def test_missing_conversion_reads_as_zero(spark):
                                    "msg_partition int, msg_offset long, events_by_type map<string,long>, conversion_pct double")
     alerts = record_alerts(record).filter(F.col("message").contains(" 0%")).collect()
     assert len(alerts) == 1
+
+
+def test_a_value_with_a_second_element_is_not_json(spark):
+    row = spark.createDataFrame([("{},7340912586",)], "value string").select(is_json_object("value").alias("ok")).first()
+    assert not row.ok
+
+
+def test_decimal_text_reads_back_as_the_same_number(spark):
+    expected = {1e-19: "0.0000000000000000001", -1.25e-5: "-0.0000125", 1e21: "1000000000000000000000.0", 12345678.5: "12345678.5",
+                1.5e7: "15000000.0", 248.75: "248.75", 39.0: "39.0", 0.0: "0.0", 1.7976931348623157e308: None}
+    rows = spark.createDataFrame([(x,) for x in expected], "x double").select("x", shortest_decimal("x").alias("text")).collect()
+    for r in rows:
+        assert float(r.text) == r.x and "E" not in r.text
+        assert expected[r.x] in (None, r.text)
+
+
+def test_only_accounts_without_a_pause_are_crawlers(spark):
+    hourly = E.rows_for("BOT", E.parse_case("V " * 30), step_seconds=3600)
+    shopper = E.rows_for("ANN", E.parse_case("V " * 30), start_seq=100, step_seconds=14_400)
+    found = sleepless_stretches(E.frame(spark, hourly + shopper)).collect()
+    assert [(r.user_id, r.events) for r in found] == [("BOT", 30)]
