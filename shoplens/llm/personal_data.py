@@ -194,11 +194,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     `docs` has a unique doc_id and text (null: empty).  Returns doc_id, the number of
     matches of each kind, base_sha256 (of the pattern spans, written kind:start:end and
     joined by commas) and spans (pattern spans, then disclosing terms as generalise and
-    remove spans by start).  Offsets are code points, ends exclusive.
+    remove spans, each kind by start).  Offsets are code points, ends exclusive.
     """
     base = docs.select("doc_id", "text").mapInArrow(
         _describe, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_spans string")
-    one = F.struct("start", F.concat_ws(":", "action", "start", "end").alias("span"))
+    one = F.struct("action", "start", F.concat_ws(":", "action", "start", "end").alias("span"))
     terms = disclosing_terms(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(one))["span"].alias("terms"))
     return base.join(terms, "doc_id", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2("base_spans", 256).alias("base_sha256"),

@@ -22,6 +22,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _first(frame: DataFrame, *names: str) -> DataFrame:
+    """The frame with these columns first."""
+    return frame.select(*names, *[c for c in frame.columns if c not in names])
+
+
 def piece_model_path() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
@@ -45,7 +50,8 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is good enough to keep."""
-    return quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return _first(quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")),
+                  "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     archives = web_archive.write_archives(_table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
-    return web_archive.read_archives(archives)
+    return _first(web_archive.read_archives(archives), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
