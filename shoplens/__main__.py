@@ -24,7 +24,7 @@ from shoplens.streaming import runners
 JOB_MODULES = (history, audiences, messages, reports, streams)
 HELPERS = {"usable", "metric_events", "session_events", "scanned", "summaries", "features",
            "arrival_events", "state_after", "resume_audiences",
-           "route_events", "write_topic_files", "write_hourly", "upsert_hourly"}
+           "route_events", "write_topic_files", "train_purchase_intent", "write_hourly", "upsert_hourly"}
 
 LIVE_JOBS = {"dashboard": runners.run_dashboard, "live_metrics": runners.run_metrics_console,
              "live_audiences": runners.run_audience_console}
