@@ -17,11 +17,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shoplens.plans import audiences, history, messages, reports, streams
+from shoplens.plans import audiences, history, messages, planning, reports, streams
 from shoplens.session import build_session
 from shoplens.streaming import runners
 
-JOB_MODULES = (history, audiences, messages, reports, streams)
+JOB_MODULES = (history, audiences, messages, reports, planning, streams)
 HELPERS = {"usable", "metric_events", "session_events", "scanned", "summaries", "features",
            "arrival_events", "state_after", "resume_audiences",
            "route_events", "write_topic_files", "train_purchase_intent", "write_hourly", "upsert_hourly"}

@@ -4,8 +4,8 @@
 import pytest
 
 from shoplens.plans import (
-    audiences, audiences_sql, history, history_sql, messages, messages_sql, reports,
-    reports_sql, streams, streams_sql,
+    audiences, audiences_sql, history, history_sql, messages, messages_sql, planning,
+    planning_sql, reports, reports_sql, streams, streams_sql,
 )
 
 from tests.compare import assert_same_rows
@@ -23,7 +23,7 @@ def _pairs(plan_mod, sql_mod):
 
 JOBS = (_pairs(history, history_sql) + _pairs(audiences, audiences_sql)
         + _pairs(messages, messages_sql) + _pairs(reports, reports_sql)
-        + _pairs(streams, streams_sql))
+        + _pairs(planning, planning_sql) + _pairs(streams, streams_sql))
 
 
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
