@@ -11,7 +11,10 @@ prefixes:
    longer prefix that asks for more shared shingles costs less than verifying
    the candidates of a short one.  Two texts are compared if they share as many
    prefix shingles as the lower of their levels.
-3. Candidates are verified on their whole shingle sets.
+3. Each set has a parity bitmap of fixed size: every shingle flips one bit.  Two bitmaps differ in
+   at most as many bits as the sets differ in shingles, which rules out most candidates that are no
+   links before any text moves, and never a link.
+4. The other candidates are verified on their whole shingle sets.
 
 Texts with equal sets are one node of the graph, however many copies there are.
 Large groups of near copies are not expanded into all pairs: each list of texts
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.value_filter import build_filter, may_hold
@@ -47,6 +50,9 @@ TEXT_BYTES, BLOCK_BYTES = 8192, 8 << 20
 FAMILY = 2_000
 #: Texts that lead a list of texts with a shared shingle, for any one group of copies.
 LEADERS = 8
+#: Longs in the parity bitmap of a shingle set.
+MARKS = [f"m{i}" for i in range(8)]
+NODES_SCHEMA = f"doc_id long, n_shingles long, node long, marks struct<{', '.join(f'{m}: long' for m in MARKS)}>"
 
 
 def shingle_set(words: Words, grams: np.ndarray, first: int, end: int) -> np.ndarray:
@@ -140,11 +146,34 @@ def _posting_batch(tokens: list, nodes: list, sizes: list) -> pa.RecordBatch:
                             "size": np.concatenate(sizes)})
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """The parity bitmap of a set: each shingle flips one bit."""
+    bits = 64 * len(MARKS)
+    flips = np.bincount((mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), _node(s) if len(s) else None) for _, s in _sets(batch["text"])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array([n for n, _ in found], pa.int64()),
-                               "node": pa.array([x for _, x in found], pa.int64())})
+        found = [(len(s), _node(s) if len(s) else None, _marks(s)) for _, s in _sets(batch["text"])]
+        marks = np.array([m for _, _, m in found], np.int64).reshape(-1, len(MARKS))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array([n for n, _, _ in found], pa.int64()),
+                               "node": pa.array([x for _, x, _ in found], pa.int64()),
+                               "marks": pa.StructArray.from_arrays([pa.array(m) for m in marks.T.copy()], MARKS)})
+
+
+def _may_link(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column) -> Column:
+    """Whether two sets can overlap by three quarters: they then differ in at most a seventh of
+    the shingles of both, so their bitmaps differ in no more bits."""
+    differ = sum((F.bit_count(marks_a[m].bitwiseXOR(marks_b[m])) for m in MARKS), F.lit(0))
+    return differ * 7 <= F.floor(size_a / 16) + F.floor(size_b / 16)
+
+
+def _rule_out(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow a link."""
+    for end in "a", "b":
+        pairs = pairs.join(marks.select(F.col("node").alias(end), F.col("marks").alias(f"marks_{end}")), end)
+    return pairs.where(_may_link(*(F.col(c) for c in ("size_a", "marks_a", "size_b", "marks_b")))).select("a", "b")
 
 
 def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
@@ -238,7 +267,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     enable_checkpoints(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    nodes = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long").checkpoint()
+    nodes = _written(docs.mapInArrow(_describe, NODES_SCHEMA))
+    marks = nodes.where("node is not null").select("node", "marks").dropDuplicates(["node"])
     docs = docs.where("doc_id is not null")
     postings = (docs.select("text").mapInArrow(_postings(*frequency_sketch(docs)), "token long, node long, size long")
                 .repartition("token"))
@@ -249,10 +279,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = _written(postings.join(lists, "token").distinct())
     stars = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"),
                                                   F.col("leader_size").alias("size_a"), F.col("size").alias("size_b"))
-    links = _verify(_deal_by_leader(_of_like_size(stars).select("a", "b").distinct()), docs, nodes).checkpoint()
+    links = _verify(_deal_by_leader(_rule_out(_of_like_size(stars).distinct(), marks)), docs, nodes).checkpoint()
     groups = connected_components(links).checkpoint()
 
-    rest = _between_groups(shared, groups)
+    rest = _between_groups(shared, groups, marks)
     links = links.union(_verify(_deal_by_ends(_enough_shared(_of_like_size(rest))), docs, nodes)).checkpoint()
     groups = connected_components(links)
     out = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
@@ -261,18 +291,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of texts that share a prefix shingle and are in different groups."""
+def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs of texts that share a prefix shingle, are in different groups and may be links."""
     members = _written(shared.select("token", "node", "size").join(groups, "node", "left")
                        .withColumn("group", F.coalesce("component", "node")).drop("component"))
     mixed = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    members = _written(members.join(mixed, "token", "left_semi"))  # most shingles stay within one group
+    members = members.join(mixed, "token", "left_semi")  # most shingles stay within one group
+    members = _written(members.join(marks, "node"))
     present = members.select("token", "group").distinct()
     meet = present.withColumnRenamed("group", "group_a").join(
         present.withColumnRenamed("group", "group_b"), "token").where("group_a < group_b")
-    one = members.select("token", F.col("group").alias("group_a"), F.col("node").alias("n1"), F.col("size").alias("s1"))
-    two = members.select("token", F.col("group").alias("group_b"), F.col("node").alias("n2"), F.col("size").alias("s2"))
-    pairs = meet.join(one, ["token", "group_a"]).join(two, ["token", "group_b"])
+    one = members.select("token", F.col("group").alias("group_a"), F.col("node").alias("n1"), F.col("size").alias("s1"),
+                         F.col("marks").alias("m1"))
+    two = members.select("token", F.col("group").alias("group_b"), F.col("node").alias("n2"), F.col("size").alias("s2"),
+                         F.col("marks").alias("m2"))
+    pairs = meet.join(one, ["token", "group_a"]).join(two, ["token", "group_b"]).where(
+        _may_link(F.col("s1"), F.col("m1"), F.col("s2"), F.col("m2")))
     return _ordered(pairs, "n1", "s1", "n2", "s2")
 
 
