@@ -169,6 +169,14 @@ def _may_link(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column)
     return differ * 7 <= F.floor(size_a / 16) + F.floor(size_b / 16)
 
 
+def _groups_may_link(a: str, b: str) -> Column:
+    """Whether any sets of two groups can link: bits that all sets of one group have and none of
+    the other has differ between any two of them."""
+    every, some = ([F.col(f"{kind}_{end}") for end in (a, b)] for kind in ("every", "some"))
+    differ = sum((F.bit_count(every[i][m].bitwiseAND(F.bitwise_not(some[1 - i][m]))) for m in MARKS for i in (0, 1)), F.lit(0))
+    return differ * 7 <= F.floor(F.col(f"most_{a}") / 16) + F.floor(F.col(f"most_{b}") / 16)
+
+
 def _rule_out(pairs: DataFrame, marks: DataFrame) -> DataFrame:
     """The pairs (a, b) whose bitmaps allow a link."""
     for end in "a", "b":
@@ -298,9 +306,12 @@ def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> D
     mixed = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
     members = members.join(mixed, "token", "left_semi")  # most shingles stay within one group
     members = _written(members.join(marks, "node"))
-    present = members.select("token", "group").distinct()
-    meet = present.withColumnRenamed("group", "group_a").join(
-        present.withColumnRenamed("group", "group_b"), "token").where("group_a < group_b")
+    present = members.groupBy("token", "group").agg(
+        F.max("size").alias("most"), *(F.struct(*(f(f"marks.{m}").alias(m) for m in MARKS)).alias(name)
+                                       for name, f in (("every", F.bit_and), ("some", F.bit_or))))
+    ends = [present.select("token", *(F.col(c).alias(f"{c}_{end}") for c in present.columns if c != "token")) for end in "ab"]
+    meet = ends[0].join(ends[1], "token").where(F.col("group_a") < F.col("group_b")).where(
+        _groups_may_link("a", "b")).select("token", "group_a", "group_b")
     one = members.select("token", F.col("group").alias("group_a"), F.col("node").alias("n1"), F.col("size").alias("s1"),
                          F.col("marks").alias("m1"))
     two = members.select("token", F.col("group").alias("group_b"), F.col("node").alias("n2"), F.col("size").alias("s2"),
