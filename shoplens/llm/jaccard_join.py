@@ -19,7 +19,7 @@ prefixes:
 Texts with equal sets are one node of the graph, however many copies there are.
 Large groups of near copies are not expanded into all pairs: each list of texts
 that share a shingle is first compared with its leader, one of a few for each group; later only texts that
-are still in different components are compared.  No link between components is
+are still in different components are compared, inside tasks, so that no pair that is ruled out becomes a row.  No link between components is
 missed, so the components are those of the complete link graph.
 """
 
@@ -50,6 +50,9 @@ TEXT_BYTES, BLOCK_BYTES = 8192, 8 << 20
 FAMILY = 2_000
 #: Texts that lead a list of texts with a shared shingle, for any one group of copies.
 LEADERS = 8
+#: Texts in one part of a list that is compared in parts, and about how much a row of it holds besides shingles.
+LIST, ROW_BYTES = 4_000, 128
+MEETINGS_SCHEMA = "a long, b long, size_a long, size_b long, shared long"
 #: Longs in the parity bitmap of a shingle set.
 MARKS = [f"m{i}" for i in range(8)]
 NODES_SCHEMA = f"doc_id long, n_shingles long, node long, marks struct<{', '.join(f'{m}: long' for m in MARKS)}>"
@@ -169,12 +172,30 @@ def _may_link(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column)
     return differ * 7 <= F.floor(size_a / 16) + F.floor(size_b / 16)
 
 
-def _groups_may_link(a: str, b: str) -> Column:
-    """Whether any sets of two groups can link: bits that all sets of one group have and none of
-    the other has differ between any two of them."""
-    every, some = ([F.col(f"{kind}_{end}") for end in (a, b)] for kind in ("every", "some"))
-    differ = sum((F.bit_count(every[i][m].bitwiseAND(F.bitwise_not(some[1 - i][m]))) for m in MARKS for i in (0, 1)), F.lit(0))
-    return differ * 7 <= F.floor(F.col(f"most_{a}") / 16) + F.floor(F.col(f"most_{b}") / 16)
+def _meet(rows: pa.Table) -> pa.Table:
+    """The pairs within each list of one block that are in different groups and may be links by
+    their sizes and bitmaps, with the number of shingles that they share there."""
+    rows = rows.sort_by("list").combine_chunks()
+    place, part, across, node, size, group = (rows[c].to_numpy() for c in ("list", "part", "across", "node", "size", "group"))
+    marks = np.stack([rows["marks"].combine_chunks().field(m).to_numpy() for m in MARKS], 1).view(np.uint64)
+    ends, n = np.searchsorted(place, place, "right"), size // 16
+    found, left, step = [np.zeros((2, 0), np.int64)], np.arange(len(place)), 1
+    while len(left := left[left + step < ends[left]]):  # each row and the one that stands `step` rows later
+        a, b = left, left + step
+        fit = ((group[a] != group[b]) & ((part[a] != part[b]) == across[a])
+               & (np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * 75))
+        a, b = a[fit], b[fit]
+        fit = np.bitwise_count(marks[a] ^ marks[b]).sum(1, dtype=np.int64) * 7 <= n[a] + n[b]
+        found.append(np.stack([a[fit], b[fit]]))
+        step += 1
+    a, b = np.concatenate(found, 1)
+    a, b = np.where(node[a] < node[b], (a, b), (b, a))
+    tokens = rows["tokens"].combine_chunks()
+    starts, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
+    shared = np.array([len(np.intersect1d(values[starts[x]:starts[x + 1]], values[starts[y]:starts[y + 1]], True))
+                       for x, y in zip(a, b, strict=True)], np.int64)
+    return pa.table({"a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b], "shared": shared}).filter(
+        pa.array(shared > 0))
 
 
 def _rule_out(pairs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -260,7 +281,7 @@ def _enough_shared(pairs: DataFrame) -> DataFrame:
     levels = [F.first(c) % 16 for c in ("size_a", "size_b")]
     rest = F.greatest(*(F.ceil(n * 3 / 4) - level for n, level in zip(sizes, levels, strict=True)))
     needed = F.greatest(F.least(*levels), F.ceil((sizes[0] + sizes[1]) * 3 / 7) - rest)
-    return (pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), needed.alias("needed"))
+    return (pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), needed.alias("needed"))
             .where("shared >= needed").select("a", "b"))
 
 
@@ -291,7 +312,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).checkpoint()
 
     rest = _between_groups(shared, groups, marks)
-    links = links.union(_verify(_deal_by_ends(_enough_shared(_of_like_size(rest))), docs, nodes)).checkpoint()
+    links = links.union(_verify(_deal_by_ends(_enough_shared(rest)), docs, nodes)).checkpoint()
     groups = connected_components(links)
     out = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     first = out.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
@@ -300,31 +321,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs of texts that share a prefix shingle, are in different groups and may be links."""
-    members = _written(shared.select("token", "node", "size").join(groups, "node", "left")
+    """Pairs of texts that share prefix shingles, are in different groups and may be links.
+
+    Lists of texts with a shared shingle that have one leader hold much the same texts.  They are
+    compared as one list, in which each text stands once, and only pairs that may be links leave it.
+    Long lists are cut into parts, and each two parts are compared in a place of their own."""
+    members = _written(shared.select("token", "leader", "node", "size").join(groups, "node", "left")
                        .withColumn("group", F.coalesce("component", "node")).drop("component"))
     mixed = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    members = members.join(mixed, "token", "left_semi")  # most shingles stay within one group
-    members = _written(members.join(marks, "node"))
-    present = members.groupBy("token", "group").agg(
-        F.max("size").alias("most"), *(F.struct(*(f(f"marks.{m}").alias(m) for m in MARKS)).alias(name)
-                                       for name, f in (("every", F.bit_and), ("some", F.bit_or))))
-    ends = [present.select("token", *(F.col(c).alias(f"{c}_{end}") for c in present.columns if c != "token")) for end in "ab"]
-    meet = ends[0].join(ends[1], "token").where(F.col("group_a") < F.col("group_b")).where(
-        _groups_may_link("a", "b")).select("token", "group_a", "group_b")
-    one = members.select("token", F.col("group").alias("group_a"), F.col("node").alias("n1"), F.col("size").alias("s1"),
-                         F.col("marks").alias("m1"))
-    two = members.select("token", F.col("group").alias("group_b"), F.col("node").alias("n2"), F.col("size").alias("s2"),
-                         F.col("marks").alias("m2"))
-    pairs = meet.join(one, ["token", "group_a"]).join(two, ["token", "group_b"]).where(
-        _may_link(F.col("s1"), F.col("m1"), F.col("s2"), F.col("m2")))
-    return _ordered(pairs, "n1", "s1", "n2", "s2")
-
-
-def _ordered(pairs: DataFrame, one: str, size_one: str, two: str, size_two: str) -> DataFrame:
-    """Each pair with its smaller node first."""
-    ends = [F.struct(F.col(node).alias("node"), F.col(size).alias("size"))
-            for node, size in ((one, size_one), (two, size_two))]
-    low, high = F.least(*ends), F.greatest(*ends)
-    return pairs.select(low["node"].alias("a"), high["node"].alias("b"),
-                        low["size"].alias("size_a"), high["size"].alias("size_b"))
+    lists = _written(members.join(mixed, "token", "left_semi")  # most shingles stay within one group
+                     .groupBy("leader", "node", "size", "group").agg(F.collect_list("token").alias("tokens"))
+                     .join(marks, "node"))
+    parts = lists.groupBy("leader").agg(F.ceil(F.count("*") / LIST).alias("parts"))
+    held = lists.agg(F.sum(F.size("tokens") * 8 + ROW_BYTES)).first()[0] or 0
+    part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
+    placed = (lists.join(parts, "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumns({"part": part, "list": F.xxhash64("leader", F.least(part, other), F.greatest(part, other))}))
+    block = F.pmod("list", F.lit(max(16, math.ceil(held / BLOCK_BYTES)))).alias("block")
+    return placed.select(block, "list", "part", (part != other).alias("across"), "node", "size", "group", "marks",
+                         "tokens").groupBy("block").applyInArrow(_meet, MEETINGS_SCHEMA)

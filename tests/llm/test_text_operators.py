@@ -43,6 +43,22 @@ def test_near_duplicates(spark):
     assert jaccard_join.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_texts_that_share_much_without_links_meet_once(spark, monkeypatch):
+    """A large family of such texts must not become a row for each shared shingle of each pair."""
+    monkeypatch.setattr(jaccard_join, "LIST", 7)  # lists are compared in parts
+    sets = {k: {*range(20), *range(100 * k, 100 * k + (2 if k % 9 else 30))} for k in range(1, 41)}
+    rows = [(t, k, len(s) * 16 + 1, 1) for k, s in sets.items() for t in s if t < 20]
+    shared = spark.createDataFrame(rows, "token long, node long, size long, leader long")
+    marks = spark.createDataFrame([(k, tuple(jaccard_join._marks(np.array(sorted(s), np.uint64)).tolist())) for k, s in sets.items()],
+                                  jaccard_join.NODES_SCHEMA.replace("doc_id long, n_shingles long, ", ""))
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")  # linked before
+    found = jaccard_join._between_groups(shared, groups, marks).collect()
+    pairs = [(a, b) for a, b in itertools.combinations(sets, 2) if (a, b) != (1, 2) and (a % 9 > 0) == (b % 9 > 0)]
+    likely = [(a, b) for a, b in pairs if 7 * len(sets[a] ^ sets[b]) <= len(sets[a]) + len(sets[b])]
+    assert len(likely) > 500 and {(r.a, r.b) for r in found} >= set(likely)
+    assert len(found) == len({(r.a, r.b) for r in found}) <= len(pairs) and {r.shared for r in found} == {20}
+
+
 def test_repeated_passages(spark):
     words = {i: WORD.findall(t or "") for i, t in texts()}
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
