@@ -25,8 +25,8 @@ CATEGORIES = ["profile", "part_of_day"]
 
 
 def open_sessions(scanned: DataFrame) -> DataFrame:
-    """One row for each session that starts with an open part: its key, first time, whether it
-    is closed and ``bought``, and the inputs of the model.
+    """One row for each session that starts with an open part: its key, first time, the time
+    it was closed (null: not yet), whether it ``bought``, and the inputs of the model.
 
     ``scanned`` has every event with its session number, cart and lifetime purchases."""
     session = Window.partitionBy("user_id", "session_no").orderBy("ts", "seq")
@@ -42,7 +42,7 @@ def open_sessions(scanned: DataFrame) -> DataFrame:
     place = F.when(F.col("open"), F.struct("ts", "seq", "event", "open_cart", "lifetime_purchases", "agent_type"))
     known = ("VIEW_PRODUCT", "SEARCH", "ADD_CART", "REMOVE_CART", "LOGIN")
     per = events.groupBy("user_id", "session_no").agg(
-        count_if(is_event(schema.PURCHASE)).alias("purchases"), count_if(is_event(schema.LOGOUT)).alias("logouts"),
+        count_if(is_event(schema.PURCHASE)).alias("purchases"), F.max(F.when(is_event(schema.LOGOUT), F.col("ts"))).alias("closed"),
         F.min(place).alias("first"), F.max(place).alias("last"),
         seen(schema.VIEW_PRODUCT).alias("log_views"), seen(schema.SEARCH).alias("log_searches"),
         seen(schema.ADD_CART).alias("log_adds"), seen(schema.REMOVE_CART).alias("log_removes"),
@@ -52,7 +52,7 @@ def open_sessions(scanned: DataFrame) -> DataFrame:
         (adds / F.greatest(views + adds, F.lit(1))).alias("adds_share"))
     last = F.col("last.event")
     return per.where("first is not null").select(
-        "user_id", "session_no", F.col("first.ts").alias("ts"), (F.col("logouts") > 0).alias("closed"),
+        "user_id", "session_no", F.col("first.ts").alias("ts"), "closed",
         (F.col("purchases") > 0).alias("bought"), "log_views", "log_searches", "log_adds", "log_removes", "log_others",
         "log_price", "tech_share", "adds_share", F.log1p(F.col("last.open_cart")).alias("log_cart"),
         (F.col("last.open_cart") > 0).cast("double").alias("has_cart"),
@@ -71,7 +71,7 @@ def train_intent(sessions: DataFrame) -> PipelineModel:
     encode = OneHotEncoder(inputCols=index.getOutputCols(), outputCols=[f"{c}_is" for c in CATEGORIES])
     assemble = VectorAssembler(inputCols=[*NUMBERS, *encode.getOutputCols()], outputCol="features")
     fit = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50)
-    known = sessions.where("closed").withColumn("label", F.col("bought").cast("double"))
+    known = sessions.where("closed is not null").withColumn("label", F.col("bought").cast("double"))
     return Pipeline(stages=[index, encode, assemble, fit]).fit(known)
 
 

@@ -14,6 +14,18 @@ from shoplens.session import scratch_path
 from tests import events as E
 
 
+def test_purchase_intent_scans_the_history_once(spark, small_dir, monkeypatch):
+    scans, scan = [], sessions.scan_user_events
+    monkeypatch.setattr(sessions, "scan_user_events", lambda *a, **k: scans.append(1) or scan(*a, **k))
+    model = scratch_path(spark, "test-intent")
+    found = {r[:2]: r.p for r in reports.purchase_intent_job(spark, small_dir).select("user_id", "session_no", "p").collect()}
+    assert len(scans) == 1
+    reports.train_purchase_intent(spark, small_dir, model)  # from the events before the cutoff alone
+    apart = {r[:2]: r.p for r in reports.purchase_intent_job(spark, small_dir, model_path=model)
+             .select("user_id", "session_no", "p").collect()}
+    assert found.keys() == apart.keys() and max(abs(found[k] - apart[k]) for k in found) < 1e-6
+
+
 def test_purchase_intent_ranks_unseen_sessions(spark, small_dir):
     model = scratch_path(spark, "test-intent")
     reports.train_purchase_intent(spark, small_dir, model)
