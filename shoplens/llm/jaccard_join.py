@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,9 +172,17 @@ def _may_link(size_a: Column, marks_a: Column, size_b: Column, marks_b: Column)
     return differ * 7 <= F.floor(size_a / 16) + F.floor(size_b / 16)
 
 
+def _arrays(column: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
+    """The array in each row of a list column."""
+    lists = column.combine_chunks()
+    starts, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return lambda row: values[starts[row]:starts[row + 1]]
+
+
 def _meet(rows: pa.Table) -> pa.Table:
     """The pairs within each list of one block that are in different groups and may be links by
-    their sizes and bitmaps, with the number of shingles that they share there."""
+    their sizes and bitmaps, with the number of prefix shingles that they share.  A pair that meets
+    in several lists is given only in the one that holds the smallest of these shingles."""
     rows = rows.sort_by("list").combine_chunks()
     place, part, across, node, size, group = (rows[c].to_numpy() for c in ("list", "part", "across", "node", "size", "group"))
     marks = np.stack([rows["marks"].combine_chunks().field(m).to_numpy() for m in MARKS], 1).view(np.uint64)
@@ -190,10 +198,12 @@ def _meet(rows: pa.Table) -> pa.Table:
         step += 1
     a, b = np.concatenate(found, 1)
     a, b = np.where(node[a] < node[b], (a, b), (b, a))
-    tokens = rows["tokens"].combine_chunks()
-    starts, values = tokens.offsets.to_numpy(), tokens.values.to_numpy()
-    shared = np.array([len(np.intersect1d(values[starts[x]:starts[x + 1]], values[starts[y]:starts[y + 1]], True))
-                       for x, y in zip(a, b, strict=True)], np.int64)
+    here, prefixes = _arrays(rows["tokens"]), _arrays(rows["prefix"])
+    shared = np.zeros(len(a), np.int64)
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        both = np.intersect1d(prefixes(x), prefixes(y), True)
+        if len(both) and (here(x) == both[0]).any():
+            shared[k] = len(both)
     return pa.table({"a": node[a], "b": node[b], "size_a": size[a], "size_b": size[b], "shared": shared}).filter(
         pa.array(shared > 0))
 
@@ -277,12 +287,11 @@ def _of_like_size(pairs: DataFrame) -> DataFrame:
 def _enough_shared(pairs: DataFrame) -> DataFrame:
     """Pairs that share enough prefix shingles for a link: as many as the lower of their
     levels, and as many as the rest of the sets cannot make up for."""
-    sizes = [F.floor(F.first(c) / 16) for c in ("size_a", "size_b")]
-    levels = [F.first(c) % 16 for c in ("size_a", "size_b")]
+    sizes = [F.floor(F.col(c) / 16) for c in ("size_a", "size_b")]
+    levels = [F.col(c) % 16 for c in ("size_a", "size_b")]
     rest = F.greatest(*(F.ceil(n * 3 / 4) - level for n, level in zip(sizes, levels, strict=True)))
     needed = F.greatest(F.least(*levels), F.ceil((sizes[0] + sizes[1]) * 3 / 7) - rest)
-    return (pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"), needed.alias("needed"))
-            .where("shared >= needed").select("a", "b"))
+    return pairs.where(F.col("shared") >= needed).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -324,7 +333,8 @@ def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> D
     """Pairs of texts that share prefix shingles, are in different groups and may be links.
 
     Lists of texts with a shared shingle that have one leader hold much the same texts.  They are
-    compared as one list, in which each text stands once, and only pairs that may be links leave it.
+    compared as one list, in which each text stands once, and only pairs that may be links leave it,
+    each once, however many lists it meets in: every text brings all of its prefix shingles along.
     Long lists are cut into parts, and each two parts are compared in a place of their own."""
     members = _written(shared.select("token", "leader", "node", "size").join(groups, "node", "left")
                        .withColumn("group", F.coalesce("component", "node")).drop("component"))
@@ -332,11 +342,13 @@ def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> D
     lists = _written(members.join(mixed, "token", "left_semi")  # most shingles stay within one group
                      .groupBy("leader", "node", "size", "group").agg(F.collect_list("token").alias("tokens"))
                      .join(marks, "node"))
+    prefixes = lists.groupBy("node").agg(F.flatten(F.collect_list("tokens")).alias("prefix"))
+    lists = lists.join(prefixes, "node")
     parts = lists.groupBy("leader").agg(F.ceil(F.count("*") / LIST).alias("parts"))
-    held = lists.agg(F.sum(F.size("tokens") * 8 + ROW_BYTES)).first()[0] or 0
+    held = lists.agg(F.sum((F.size("tokens") + F.size("prefix")) * 8 + ROW_BYTES)).first()[0] or 0
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
     placed = (lists.join(parts, "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumns({"part": part, "list": F.xxhash64("leader", F.least(part, other), F.greatest(part, other))}))
     block = F.pmod("list", F.lit(max(16, math.ceil(held / BLOCK_BYTES)))).alias("block")
     return placed.select(block, "list", "part", (part != other).alias("across"), "node", "size", "group", "marks",
-                         "tokens").groupBy("block").applyInArrow(_meet, MEETINGS_SCHEMA)
+                         "tokens", "prefix").groupBy("block").applyInArrow(_meet, MEETINGS_SCHEMA)

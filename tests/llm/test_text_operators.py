@@ -59,6 +59,22 @@ def test_texts_that_share_much_without_links_meet_once(spark, monkeypatch):
     assert len(found) == len({(r.a, r.b) for r in found}) <= len(pairs) and {r.shared for r in found} == {20}
 
 
+def test_pairs_that_meet_in_several_lists_are_one_row(spark):
+    """Their shared shingles count in full, though each list holds only some of them.  Long texts
+    that stand in one list by different shingles, and whose bitmaps are too full to tell, share none."""
+    near = range(1, 31)
+    sets = {k: {*range(20), 100 * k} for k in near} | {k: set(range(k * 10_000, k * 10_000 + 1_000)) for k in range(31, 35)}
+    rows = [(t, k, len(s) * 16 + 1, t % 5) for k, s in sets.items() for t in s if t < 20 or k > 30 and t % 10_000 == 0]
+    rows += [(t, 40, 16 * 9_000 + 1, 0) for k in range(31, 35) for t in [k * 10_000]]
+    sets[40] = set(range(400_000, 409_000))
+    shared = spark.createDataFrame(rows, "token long, node long, size long, leader long")
+    marks = spark.createDataFrame([(k, tuple(jaccard_join._marks(np.array(sorted(s), np.uint64)).tolist())) for k, s in sets.items()],
+                                  jaccard_join.NODES_SCHEMA.replace("doc_id long, n_shingles long, ", ""))
+    groups = spark.createDataFrame([], "node long, component long")
+    found = jaccard_join._between_groups(shared, groups, marks).collect()
+    assert sorted((r.a, r.b, r.shared) for r in found) == [(a, b, 20) for a, b in itertools.combinations(near, 2)]
+
+
 def test_repeated_passages(spark):
     words = {i: WORD.findall(t or "") for i, t in texts()}
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
