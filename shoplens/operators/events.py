@@ -32,9 +32,12 @@ def merge_events(*feeds: DataFrame) -> DataFrame:
 
 def dedupe_replayed_events(ev: DataFrame) -> DataFrame:
     """One row per ``seq``.  Rows sharing a seq are identical landing replays,
-    so a plain ``distinct`` removes them: a hash aggregation with map-side
-    partial results, no sort."""
-    return ev.distinct()
+    so a plain ``distinct`` removes them: a hash aggregation, no sort.
+
+    Few events are replays, so the events are dealt out by ``seq`` first.  Otherwise
+    each task that reads them would collect nearly all of its rows in memory to
+    drop hardly any."""
+    return ev.repartition("seq").distinct()
 
 
 def usable_events(ev: DataFrame, columns: list[str] | None = None,

@@ -61,3 +61,10 @@ def test_reports_read_events_once_with_four_columns(spark, tiny_dir, job):
     reads = [{c.split("#")[0] for c in r.split(",")} for r in re.findall(
         r"FileScan parquet \[([^\]]*)\]", plan_text(job(spark, tiny_dir)))]
     assert [r for r in reads if "seq" in r] == [{"seq", "ts", "user_id", "event"}]
+
+
+def test_replay_removal_collects_no_events_before_the_shuffle(spark, tiny_dir):
+    text = plan_text(history.event_debug_lines(spark, tiny_dir))
+    assert text.count("Exchange") == 1
+    above, below = text.split("Exchange")
+    assert "HashAggregate" in above and "Aggregate" not in below
