@@ -60,6 +60,13 @@ def route_events(ev: DataFrame) -> DataFrame:
                      F.col("user_id").alias("msg_key"), wire.encode_event().alias("value"))
 
 
+def routed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole landed history as keyed messages, one per ``seq``.  Columns that no
+    message holds are dropped before the events are shuffled to remove replays."""
+    ev = read_shop_events(spark, data_dir).drop("topic", "arrival_ts", "ts")
+    return route_events(events.dedupe_replayed_events(ev))
+
+
 def write_topic_files(msgs: DataFrame, path: str) -> None:
     """Append messages to a folder with one sub-folder per topic."""
     msgs.write.mode("append").partitionBy("topic").parquet(path)
@@ -72,8 +79,7 @@ def event_router_job(spark: SparkSession, data_dir: str, out_path: str | None =
     Without a Kafka connector the topics are sub-folders of ``out_path``;
     the written messages are read back and returned."""
     out_path = out_path or scratch_path(spark, "event_router")
-    routed = route_events(events.dedupe_replayed_events(read_shop_events(spark, data_dir)))
-    write_topic_files(routed, out_path)
+    write_topic_files(routed_history(spark, data_dir), out_path)
     return spark.read.parquet(out_path).select("seq", "topic", "msg_key", "value")
 
 

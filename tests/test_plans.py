@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shoplens import schema
 from shoplens.plans import audiences, history, messages, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -68,3 +69,10 @@ def test_replay_removal_collects_no_events_before_the_shuffle(spark, tiny_dir):
     assert text.count("Exchange") == 1
     above, below = text.split("Exchange")
     assert "HashAggregate" in above and "Aggregate" not in below
+
+
+def test_routed_history_shuffles_only_what_messages_hold(spark, tiny_dir):
+    text = plan_text(messages.routed_history(spark, tiny_dir))
+    read = re.search(r"FileScan parquet \[([^\]]*)\]", text).group(1)
+    names = {f.split("#")[0] for f in read.split(",")}
+    assert names == {"seq", "event_time", *schema.WIRE_FIELDS} - {"timestamp"}
