@@ -31,7 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.value_filter import build_filter, may_hold
@@ -217,7 +217,7 @@ def _rule_out(pairs: DataFrame, marks: DataFrame) -> DataFrame:
 
 def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     """The pairs of one block whose shingle sets overlap by three quarters or more."""
-    column = texts["text"].cast(pa.large_string()).combine_chunks()
+    column = pa.array([zlib.decompress(text.as_buffer()) for text in texts["packed"]], pa.large_binary()).view(pa.large_string())
     known = {_node(shingles): shingles for _, shingles in _sets(column) if len(shingles)}
     keep = []
     for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
@@ -239,10 +239,13 @@ def _written(frame: DataFrame) -> DataFrame:
 
 
 def _only(wanted: np.ndarray):
-    """Rows whose doc_id may be wanted, so that the join does not shuffle every text."""
+    """Rows whose doc_id may be wanted, with their texts compressed, so that the join does not
+    shuffle every text and the others take less room on disk."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(wanted, batch["doc_id"].to_numpy(zero_copy_only=False))))
+            batch = batch.filter(pa.array(may_hold(wanted, batch["doc_id"].to_numpy(zero_copy_only=False))))
+            packed = [zlib.compress(text.as_buffer(), 1) if text.is_valid else None for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "packed": pa.array(packed, pa.binary())})
 
     return run
 
@@ -273,8 +276,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("homes"))
     one = nodes.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "homes")).alias("one")).select("one.*")
     one = _written(one)  # Spark sees the table's size and need not shuffle the texts to join a small one
-    near = docs.mapInArrow(_only(build_filter(one, "doc_id")), docs.schema)
-    texts = near.join(one, "doc_id").select("text", F.explode("homes").alias("home"))
+    near = docs.mapInArrow(_only(build_filter(one, "doc_id")), "doc_id long, packed binary")
+    texts = near.join(one, "doc_id").select("packed", F.explode("homes").alias("home"))
     return pairs.groupBy("block").cogroup(texts.groupBy("home")).applyInArrow(_linked, "a long, b long")
 
 
@@ -335,19 +338,22 @@ def _between_groups(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> D
     Lists of texts with a shared shingle that have one leader hold much the same texts.  They are
     compared as one list, in which each text stands once, and only pairs that may be links leave it,
     each once, however many lists it meets in: every text brings all of its prefix shingles along.
-    Long lists are cut into parts, and each two parts are compared in a place of their own."""
-    members = _written(shared.select("token", "leader", "node", "size").join(groups, "node", "left")
-                       .withColumn("group", F.coalesce("component", "node")).drop("component"))
-    mixed = members.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("token")
-    lists = _written(members.join(mixed, "token", "left_semi")  # most shingles stay within one group
-                     .groupBy("leader", "node", "size", "group").agg(F.collect_list("token").alias("tokens"))
-                     .join(marks, "node"))
-    prefixes = lists.groupBy("node").agg(F.flatten(F.collect_list("tokens")).alias("prefix"))
-    lists = lists.join(prefixes, "node")
-    parts = lists.groupBy("leader").agg(F.ceil(F.count("*") / LIST).alias("parts"))
+    Long lists are cut into parts, and each two parts are compared in a place of their own.
+
+    Rows get wide here, so they are dealt out by text once, for all that is known of a text, and
+    once more to the place where they are compared."""
+    token, text = Window.partitionBy("token"), Window.partitionBy("node")
+    members = (shared.select("token", "leader", "node", "size").join(groups, "node", "left")
+               .withColumn("group", F.coalesce("component", "node")).drop("component"))
+    mixed = (members.withColumns({"x": F.min("group").over(token), "y": F.max("group").over(token)})
+             .where("x < y").drop("x", "y"))  # most shingles stay within one group
+    lists = _written(mixed.repartition("node").groupBy("leader", "node", "size", "group").agg(F.collect_list("token").alias("tokens"))
+                     .withColumn("prefix", F.flatten(F.collect_list("tokens").over(text))).join(marks, "node"))
+    parts = lists.groupBy("leader").agg(F.ceil(F.count("*") / LIST).alias("parts")).where("parts > 1")  # few: long lists only
     held = lists.agg(F.sum((F.size("tokens") + F.size("prefix")) * 8 + ROW_BYTES)).first()[0] or 0
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
-    placed = (lists.join(parts, "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = (lists.join(F.broadcast(parts), "leader", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumns({"part": part, "list": F.xxhash64("leader", F.least(part, other), F.greatest(part, other))}))
     block = F.pmod("list", F.lit(max(16, math.ceil(held / BLOCK_BYTES)))).alias("block")
     return placed.select(block, "list", "part", (part != other).alias("across"), "node", "size", "group", "marks",

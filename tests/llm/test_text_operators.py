@@ -75,6 +75,25 @@ def test_pairs_that_meet_in_several_lists_are_one_row(spark):
     assert sorted((r.a, r.b, r.shared) for r in found) == [(a, b, 20) for a, b in itertools.combinations(near, 2)]
 
 
+def test_texts_of_different_groups_are_dealt_out_once(spark, capsys):
+    """Rows with all that is known of a text are wide: they go straight to the place where they are
+    compared, also where no table is small enough to be sent to every task."""
+    shared = spark.createDataFrame([(t, k, 20 * 16 + 1, 1) for k in range(1, 5) for t in range(20)],
+                                   "token long, node long, size long, leader long")
+    marks = spark.createDataFrame([(k, (0,) * len(jaccard_join.MARKS)) for k in range(1, 5)],
+                                  jaccard_join.NODES_SCHEMA.replace("doc_id long, n_shingles long, ", ""))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = jaccard_join._between_groups(shared, spark.createDataFrame([], "node long, component long"), marks)
+        found.explain()
+        assert len(found.collect()) == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    dealt = re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
+    assert sorted(dealt) == ["block", "leader"]  # the latter only counts the rows of each list
+
+
 def test_repeated_passages(spark):
     words = {i: WORD.findall(t or "") for i, t in texts()}
     seen = collections.Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
